@@ -195,3 +195,77 @@ def warehouse_daily_run(spark, root):
 def quality_report(spark, root):
     """The whole declared suite over a freshly built warehouse."""
     return pipeline.run_daily(spark, warehouse(spark, root), fresh_dir(spark, "warehouse"))["report"]
+
+
+# ---- ingestion ------------------------------------------------------------------------
+
+# Window landed by ingest_rental_window and range reloaded by backfill_payment_range.
+RENTAL_WINDOW = ("2005-06-01", "2005-07-01")
+PAYMENT_BACKFILL = ("2005-05-20", "2026-07-02")
+
+# Tables refreshed whole from the landing folder, by the name they are landed under.
+DIMENSION_EXTRACTS = ["renter", "address", "city", "country", "staff", "film", "film_actor", "film_category",
+                      "inventory", "exchange_rate"]
+
+
+def _declared_name(landed: str) -> str:
+    return {v: k for k, v in LANDING_FILES.items()}.get(landed, landed)
+
+
+def ingest_rental_window(spark, root):
+    """Land one month of rentals and load it into an empty day-partitioned bronze table."""
+    from starhouse.sources import landing
+    area = fresh_dir(spark, "ingest-rental")
+    source = bronze_source(spark, root).raw("rental")
+    landing.ingest_window(spark, source, "rental", f"{area}/landing", f"{area}/bronze/rental", *RENTAL_WINDOW)
+    return landing.read_partitioned_bronze(spark, f"{area}/bronze/rental", "rental")
+
+
+def backfill_payment_range(spark, root, table: str = "payment"):
+    """Reload every day of the range into bronze and report rows and amount per day."""
+    from starhouse.sources import landing
+    area = fresh_dir(spark, "backfill")
+    source = bronze_source(spark, root).raw(table)
+    landing.backfill_range(spark, source, table, f"{area}/landing", f"{area}/bronze/{table}", *PAYMENT_BACKFILL)
+    loaded = landing.read_partitioned_bronze(spark, f"{area}/bronze/{table}", table)
+    return landing.day_summary(loaded, "amount" if table == "payment" else None)
+
+
+def load_dimension_tables(spark, root):
+    """Fully refresh the non-transaction bronze tables and report row counts after loading."""
+    from starhouse.sources import landing
+    area = fresh_dir(spark, "dimensions")
+    src = bronze_source(spark, root)
+    sources = {name: spark.read.parquet(f"{src.root}/{name}.parquet") for name in DIMENSION_EXTRACTS}
+    schemas = {name: _declared_name(name) for name in DIMENSION_EXTRACTS}
+    return landing.load_dimensions(spark, sources, f"{area}/landing", f"{area}/bronze", schemas)
+
+
+# Landed tables checked by validate_bronze_schema.
+LANDED_TABLES = ["payment", "rental", "renter", "address", "city", "country", "staff", "film", "film_actor",
+                 "film_category", "inventory", "exchange_rate"]
+
+
+def validate_bronze_schema(spark, root):
+    """Declared against found columns of every landed table."""
+    from starhouse.sources import landing
+    tables = {name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") for name in LANDED_TABLES}
+    return landing.validate_schema(spark, tables, {name: _declared_name(name) for name in LANDED_TABLES})
+
+
+# Month starts sampled by sample_month_starts, both ends included.
+SAMPLE_RANGE = ("2004-12-01", "2026-08-01")
+
+
+def sample_month_starts(spark, root):
+    """For each month start, the latest quote on or before it (backward as-of)."""
+    from starhouse.operators.cleaning import dedup_latest
+    from starhouse.operators.temporal import backward_as_of
+    from starhouse.sources.rates import SOURCE_RATE
+    raw = bronze_source(spark, root).table("exchange_rate")
+    quotes = dedup_latest(raw.where(F.col("rate_date").isNotNull() & F.col("rate").isNotNull()),
+                          ["currency", "rate_date"], ["loaded_at"], ["rate"])
+    sampled = backward_as_of(quotes, ["currency"], "rate_date", *SAMPLE_RANGE, out_col="month_start",
+                             matched_col="actual_rate_date")
+    return sampled.select(F.col("month_start").alias("rate_date"), "actual_rate_date", "currency",
+                          F.col("rate").cast(SOURCE_RATE).alias("rate"))
