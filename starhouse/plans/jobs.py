@@ -226,7 +226,7 @@ def backfill_payment_range(spark, root, table: str = "payment"):
     from starhouse.sources import landing
     area = fresh_dir(spark, "backfill")
     source = bronze_source(spark, root).raw(table)
-    landing.backfill_range(spark, source, table, f"{area}/landing", f"{area}/bronze/{table}", *PAYMENT_BACKFILL)
+    landing.backfill_range(spark, source, table, None, f"{area}/bronze/{table}", *PAYMENT_BACKFILL)
     loaded = landing.read_partitioned_bronze(spark, f"{area}/bronze/{table}", table)
     return landing.day_summary(loaded, "amount" if table == "payment" else None)
 
