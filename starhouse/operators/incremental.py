@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from starhouse.operators.cleaning import dedup_latest
 from starhouse.session import remove_own_dir, shared_root
 
 DEFAULT_MARK = "1900-01-01"
@@ -102,41 +103,63 @@ def _partition_dir(path: str, col: str, value) -> str:
     return f"{path}/{col}={text}"
 
 
+def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str,
+                       partitions: list, cluster_cols: Sequence[str] = ()) -> list:
+    """Replace exactly ``partitions`` of the table at ``path`` with ``rows``.
+
+    ``rows`` may be computed from the table itself: it is staged first.
+    Listed partitions that receive no rows are overwritten empty.  Returns
+    the partitions left empty.
+    """
+    staging = f"{shared_root(spark)}/starhouse/staging-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging).select(rows.columns)
+    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    (_clustered(staged, partition_col, cluster_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    emptied = [v for v in partitions if v not in present]
+    if emptied:
+        empty = spark.createDataFrame([], rows.drop(partition_col).schema)
+        for value in emptied:
+            empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
+    remove_own_dir(spark, staging)
+    return emptied
+
+
 def merge_into_partitioned(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                           partition_col: str, cluster_cols: Sequence[str] = ()) -> dict:
+                           partition_col: str, cluster_cols: Sequence[str] = (),
+                           order_by: Sequence[str] | None = None, tie_breakers: Sequence[str] = ()) -> dict:
     """Upsert ``batch`` into the partitioned table at ``path`` by ``keys``.
 
-    Batch rows replace target rows with the same key wherever they sit;
-    other batch rows are inserted; nothing else is deleted.  Only touched
-    partitions are rewritten.  Returns what was rewritten.
+    By default batch rows replace target rows with the same key wherever
+    they sit.  With ``order_by``, a stored row and an incoming row of the
+    same key compete instead and the greatest (by ``order_by`` then
+    ``tie_breakers``, NULL lowest) stays, so arrival order does not matter.
+    Other batch rows are inserted; nothing else is deleted.  Only partitions
+    receiving rows or holding the batch's keys are rewritten.
     """
     keys = list(keys)
     target = read_table(spark, path, batch.schema)
     if target is None:
-        write_partitioned(batch, path, partition_col, cluster_cols)
+        first = batch if order_by is None else dedup_latest(batch, keys, order_by, tie_breakers)
+        write_partitioned(first, path, partition_col, cluster_cols)
         return {"created": True, "rewritten": None}
     batch_keys = batch.select(*keys).distinct()
     moved_from = target.join(batch_keys, keys, "left_semi").select(partition_col)
-    touched_rows = batch.select(partition_col).union(moved_from).distinct().collect()
-    touched = [r[0] for r in touched_rows]
+    touched = [r[0] for r in batch.select(partition_col).union(moved_from).distinct().collect()]
     if not touched:
-        return {"created": False, "rewritten": []}
-    kept = target.where(_partition_filter(partition_col, touched)).join(batch_keys, keys, "left_anti")
-    merged = kept.unionByName(batch.select(target.columns))
-    staging = f"{shared_root(spark)}/starhouse/staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(batch.schema).parquet(staging)
-    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    (_clustered(staged, partition_col, cluster_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    emptied = [v for v in touched if v not in present]
-    if emptied:
-        empty = spark.createDataFrame([], batch.drop(partition_col).schema)
-        for value in emptied:
-            empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
-    remove_own_dir(spark, staging)
-    return {"created": False, "rewritten": sorted(touched, key=lambda v: (v is None, v)), "emptied": emptied}
+        return {"created": False, "rewritten": [], "emptied": []}
+    in_touched = target.where(_partition_filter(partition_col, touched))
+    if order_by is None:
+        kept = in_touched.join(batch_keys, keys, "left_anti")
+        merged = kept.unionByName(batch.select(target.columns))
+    else:
+        others = in_touched.join(batch_keys, keys, "left_anti")
+        competing = target.join(batch_keys, keys, "left_semi").unionByName(batch.select(target.columns))
+        merged = others.unionByName(dedup_latest(competing, keys, order_by, tie_breakers))
+    emptied = rewrite_partitions(spark, path, merged, partition_col, touched, cluster_cols)
+    return {"created": False, "rewritten": sorted(touched, key=lambda v: (v is None, str(v))), "emptied": emptied}
 
 
 __all__ = ["date_window", "high_water_mark", "since_high_water", "read_table", "write_partitioned",
-           "merge_into_partitioned", "read_like"]
+           "merge_into_partitioned", "read_like", "rewrite_partitions"]

@@ -261,9 +261,14 @@ class Warehouse:
             F.col("return_date").isNotNull().alias("is_returned"), "is_paid", "payment_count", "total_paid_usd",
             "last_update", *[c.alias(n) for n, c in audit_columns(self.as_of).items()])
 
-    def fact_payment(self, window: tuple[str, str] | None = None, mark=None) -> DataFrame:
-        """Payment fact: film and store via the rental, versions, IDR conversion."""
-        pay = self.silver("stg_payment")
+    def fact_payment(self, window: tuple[str, str] | None = None, mark=None,
+                     payments: DataFrame | None = None) -> DataFrame:
+        """Payment fact: film and store via the rental, versions, IDR conversion.
+
+        ``payments`` (silver-shaped rows) replaces silver payments, e.g. the
+        current rows of the keys a stream batch touched.
+        """
+        pay = self.silver("stg_payment") if payments is None else payments
         if window is not None:
             pay = date_window(pay, "payment_date", *window)
         elif mark is not None:
@@ -288,8 +293,4 @@ class Warehouse:
             *[c.alias(n) for n, c in audit_columns(self.as_of).items()])
 
 
-def fact_schema(spark: SparkSession, columns_df: DataFrame) -> StructType:
-    return columns_df.schema
-
-
 __all__ = ["Warehouse", "DEFAULT_AS_OF", "FACT_RENTAL_COLUMNS", "FACT_PAYMENT_COLUMNS", "CURRENCIES"]
