@@ -269,3 +269,21 @@ def sample_month_starts(spark, root):
                              matched_col="actual_rate_date")
     return sampled.select(F.col("month_start").alias("rate_date"), "actual_rate_date", "currency",
                           F.col("rate").cast(SOURCE_RATE).alias("rate"))
+
+
+# ---- identity and prediction -------------------------------------------------------------
+
+def customer_identity_clusters(spark, root):
+    from starhouse.plans.identity import customer_identity_clusters as clusters
+    return clusters(warehouse(spark, root))
+
+
+def return_days_model(spark, root):
+    """Predicted days out for rentals from the scoring period, learned from earlier ones."""
+    from starhouse.plans.learning import predict_return_days
+    return predict_return_days(warehouse(spark, root))
+
+
+def rental_demand_forecast(spark, root):
+    from starhouse.plans.learning import rental_demand_forecast as forecast
+    return forecast(warehouse(spark, root))
