@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.values import MONEY, safe_ratio
@@ -15,7 +15,9 @@ def lookup(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,
     """Left many-to-one lookup: attach ``columns`` (dim name -> output name).
 
     The dimension must be unique on ``right_on`` (silver models are), so fact
-    rows never multiply.  A NULL or unknown key gives NULLs.
+    rows never multiply.  A NULL or unknown key gives NULLs.  Rows with a
+    NULL key all hash to one shuffle partition; adaptive execution splits
+    that partition on the streamed (left) side when it is skewed.
     """
     d = dim.select(F.col(right_on).alias("__lk_key"), *[F.col(c).alias(o) for c, o in columns.items()])
     return df.join(d, F.col(left_on) == F.col("__lk_key"), "left").drop("__lk_key")
@@ -36,10 +38,15 @@ def flatten_geography(df: DataFrame, address: DataFrame, city: DataFrame, countr
 
 def bridge_weights(pairs: DataFrame, group: str, count_col: str = "member_count",
                    weight_col: str = "weight") -> DataFrame:
-    """Members per group and an equal weight ``1 / count`` as decimal(38,9)."""
-    w = Window.partitionBy(group)
-    return (pairs.withColumn(count_col, F.count(F.lit(1)).over(w).cast("bigint"))
-            .withColumn(weight_col, safe_ratio(F.lit(1), F.col(count_col))))
+    """Members per group and an equal weight ``1 / count`` as decimal(38,9).
+
+    Counted with a partially aggregated ``groupBy`` and joined back, rather
+    than a window, so a group holding a large share of all pairs is never
+    gathered into one task (adaptive execution splits the join instead).
+    """
+    counts = (pairs.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
+              .withColumn(weight_col, safe_ratio(F.lit(1), F.col(count_col))))
+    return pairs.join(counts, group, "inner")
 
 
 def primary_member(entities: DataFrame, pairs: DataFrame, entity: str, member: str,
