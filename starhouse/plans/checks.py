@@ -55,34 +55,27 @@ def _key_text(keys: list[str]) -> F.Column:
 
 
 def silver_key_checks(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Not-null and uniqueness of every landed silver model's key."""
+    """Not-null and uniqueness of every landed silver model's key.
+
+    One aggregation per model: keys are counted once and each group yields
+    the checks it violates (a repeated pair holding a NULL violates both).
+    """
     out = None
     for name in LANDED_MODELS:
         keys = list(SILVER_SPECS[name].keys)
-        df = models[name].select(*keys)
-        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        grouped = models[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        any_null = F.lit(False)
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
+        repeated = F.col("rows") > 1
         if len(keys) == 1:
-            k = keys[0]
-            nulls = grouped.where(F.col(k).isNull()).select(
-                F.lit(name).alias("model"), F.lit("not_null").alias("check"), _key_text(keys).alias("key_text"),
-                "rows")
-            dups = grouped.where(F.col(k).isNotNull() & (F.col("rows") > 1)).select(
-                F.lit(name).alias("model"), F.lit("unique").alias("check"), _key_text(keys).alias("key_text"),
-                "rows")
-            parts = [nulls, dups]
+            checks_hit = F.array(F.when(any_null, F.lit("not_null")), F.when(~any_null & repeated, F.lit("unique")))
         else:
-            dups = grouped.where(F.col("rows") > 1).select(
-                F.lit(name).alias("model"), F.lit("unique_combination").alias("check"),
-                _key_text(keys).alias("key_text"), "rows")
-            any_null = F.lit(False)
-            for k in keys:
-                any_null = any_null | F.col(k).isNull()
-            nulls = (grouped.where(any_null)
-                     .select(F.lit(name).alias("model"), F.lit("not_null").alias("check"),
-                             _key_text(keys).alias("key_text"), "rows"))
-            parts = [dups, nulls]
-        for p in parts:
-            out = p if out is None else out.unionByName(p)
+            checks_hit = F.array(F.when(repeated, F.lit("unique_combination")), F.when(any_null, F.lit("not_null")))
+        v = (grouped.where(any_null | repeated)
+             .select(F.lit(name).alias("model"), F.explode(F.filter(checks_hit, lambda c: c.isNotNull())).alias("check"),
+                     _key_text(keys).alias("key_text"), "rows"))
+        out = v if out is None else out.unionByName(v)
     return out
 
 

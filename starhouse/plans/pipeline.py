@@ -44,6 +44,22 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Expose a model by name: a lazy view (silver) or a rebuilt table (gold).
+
+    A table is written whole to ``path`` and the view reads the stored copy,
+    so later queries by name never recompute the model.
+    """
+    if kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path")
+        df = publish(df, path)
+    elif kind != "view":
+        raise ValueError("kind must be 'view' or 'table'")
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def extend_history(spark: SparkSession, path: str, versions: DataFrame, key: str, tie_breakers) -> DataFrame:
     """Add new versions to a stored history and re-close its intervals.
 
@@ -85,7 +101,7 @@ def run_daily(spark: SparkSession, wh: Warehouse, root: str) -> dict:
     read-back tables, the quality report and the per-table summary."""
     models: dict[str, DataFrame] = {}
     for name in LANDED_MODELS:
-        models[name] = publish(wh.silver(name), f"{root}/silver/{name}")
+        models[name] = materialize(wh.silver(name), name, "table", f"{root}/silver/{name}")
         wh._memo[name] = models[name]
     wh._memo["customer_history"] = extend_history(spark, f"{root}/history/customer", wh.customer_history(),
                                                   "customer_id", CUSTOMER_TRACKED)
@@ -93,10 +109,10 @@ def run_daily(spark: SparkSession, wh: Warehouse, root: str) -> dict:
                                                "staff_id", STAFF_TRACKED)
     for name in ["dim_date", "dim_currency", "dim_customer", "dim_staff", "bridge_film_actor",
                  "fact_currency_rate"]:
-        models[name] = publish(getattr(wh, name)(), f"{root}/gold/{name}")
+        models[name] = materialize(getattr(wh, name)(), name, "table", f"{root}/gold/{name}")
         wh._memo[name] = models[name]
     for name in ["fact_rental", "fact_payment"]:
-        models[name] = publish_fact(spark, wh, name, f"{root}/gold/{name}")
+        models[name] = materialize(publish_fact(spark, wh, name, f"{root}/gold/{name}"), name)
     report = quality_report(models, wh.bronze.table("rental"))
     stamped = report.withColumn("as_of", F.lit(wh.as_of))
     stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(
@@ -121,8 +137,7 @@ def build_silver_layer(spark: SparkSession, wh: Warehouse, root: str) -> DataFra
     report row counts (one job over all the written tables)."""
     counts = None
     for name in LANDED_MODELS:
-        df = publish(wh.silver(name), f"{root}/silver/{name}")
-        df.createOrReplaceTempView(name)
+        df = materialize(wh.silver(name), name, "table", f"{root}/silver/{name}")
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -172,3 +172,29 @@ def test_saved_responses_parse(spark):
                                     ('{"other": 1}',)], "body string")
     got = flatten_rate_series(series, "IDR").collect()
     assert [(r.rate_date, r.rate) for r in got] == [(d("2005-01-01"), Decimal("1.500000000"))]
+
+
+def test_rate_csv_round_trip(spark, scratch):
+    from starhouse.sources.rates import export_rates_csv, read_rates_csv
+    rows = spark.createDataFrame([(d("2005-02-01"), d("2005-01-31"), "IDR", Decimal("9235.5000")),
+                                  (d("2005-01-01"), d("2005-01-01"), "IDR", Decimal("9290.0000"))],
+                                 "rate_date date, actual_rate_date date, currency string, rate decimal(12,4)")
+    assert export_rates_csv(rows, f"{scratch}/rates.csv")
+    back = read_rates_csv(spark, f"{scratch}/rates.csv").collect()
+    assert sorted(map(tuple, back)) == sorted(map(tuple, rows.collect()))
+    assert not export_rates_csv(rows.where("false"), f"{scratch}/empty.csv")
+
+
+def test_silver_key_checks_flag_broken_models(spark):
+    from starhouse.plans.checks import silver_key_checks
+    from starhouse.plans.silver import LANDED_MODELS, SILVER_SPECS
+    models = {}
+    for name in LANDED_MODELS:
+        keys = list(SILVER_SPECS[name].keys)
+        schema = ", ".join(f"{k} long" for k in keys)
+        rows = [(1,) * len(keys), (1,) * len(keys), (None,) * len(keys)]
+        models[name] = spark.createDataFrame(rows, schema)
+    got = {(r.model, r.check, r.key_text) for r in silver_key_checks(models).collect()}
+    assert ("stg_payment", "unique", "1") in got and ("stg_payment", "not_null", "NULL") in got
+    assert ("stg_film_actor", "unique_combination", "1|1") in got
+    assert ("stg_film_actor", "not_null", "NULL|NULL") in got
