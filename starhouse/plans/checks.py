@@ -18,7 +18,7 @@ from starhouse.operators.quality import (
 )
 from starhouse.plans.silver import LANDED_MODELS, SILVER_SPECS
 
-# Instant at which source freshness is judged, and its limits in days.
+# Instant at which source freshness is evaluated, and its limits in days.
 FRESHNESS_AS_OF = "2026-08-15 00:00:00"
 FRESHNESS_WARN_DAYS = 30
 FRESHNESS_ERROR_DAYS = 90

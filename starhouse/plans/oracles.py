@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse's models and reports, for DuckDB.
+"""Expected-result SQL for the warehouse's models and reports, for DuckDB.
 
 Each ``sql/<name>.sql`` states what one model or report returns, written
 over the bronze tables registered as views under their landing names

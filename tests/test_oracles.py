@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job with expected-result SQL returns exactly what the SQL returns."""
 
 import pytest
 
