@@ -52,7 +52,9 @@ def validity_ranges(points: DataFrame, partition_by: Sequence[str], date_col: st
 
     The first point's range starts on 1900-01-01, each range ends the day
     before the next point, and the last ends on 9999-12-31 (and is current).
-    NULL partition values form a group of their own.
+    NULL partition values form a group of their own.  Each partition's
+    points are ordered in one task, so partitions must hold a bounded series
+    (rates: at most one point per date and currency).
     """
     order = Window.partitionBy(*partition_by).orderBy(F.col(date_col).asc())
     nxt = F.lead(date_col).over(order)

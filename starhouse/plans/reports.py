@@ -231,7 +231,12 @@ def returns_before_rental(wh: Warehouse) -> DataFrame:
 def rate_gap_months(wh: Warehouse) -> DataFrame:
     """Months without a quote between the first and last quote month, with the
     quote carried into them: each quote covers the months strictly between
-    its own month and the month of the next quote."""
+    its own month and the month of the next quote.
+
+    Rate points are keyed by date alone, so the ``lead`` window has no
+    partition key and runs in one task; the silver rate table holds one row
+    per calendar date at most, which bounds that task by the calendar span,
+    not by data volume."""
     pts = wh.silver("stg_exchange_rate").select("rate_date", "rate")
     w = Window.orderBy("rate_date")
     with_next = pts.withColumn("__next", F.lead("rate_date").over(w))
