@@ -67,8 +67,8 @@ def export_rates_csv(df: DataFrame, path: str, layout: str = "points", base: str
                         F.col("currency").alias("Currency To"), F.col("rate").alias("Exchange Rate"))
     else:
         raise ValueError("layout must be 'points' or 'pairs'")
-    order_rates(out if layout == "points" else out.withColumnRenamed("Date", "rate_date")).write.mode(
-        "overwrite").option("header", True).csv(path)
+    ordered = order_rates(out) if layout == "points" else out.orderBy("Date")
+    ordered.write.mode("overwrite").option("header", True).csv(path)
     return True
 
 

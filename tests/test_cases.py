@@ -198,3 +198,13 @@ def test_silver_key_checks_flag_broken_models(spark):
     assert ("stg_payment", "unique", "1") in got and ("stg_payment", "not_null", "NULL") in got
     assert ("stg_film_actor", "unique_combination", "1|1") in got
     assert ("stg_film_actor", "not_null", "NULL|NULL") in got
+
+
+def test_rate_csv_pairs_layout(spark, scratch):
+    from starhouse.sources.rates import export_rates_csv
+    rows = spark.createDataFrame([(d("2005-01-01"), d("2005-01-01"), "IDR", Decimal("9290.0000"))],
+                                 "rate_date date, actual_rate_date date, currency string, rate decimal(12,4)")
+    assert export_rates_csv(rows, f"{scratch}/pairs.csv", layout="pairs")
+    back = spark.read.option("header", True).csv(f"{scratch}/pairs.csv")
+    assert back.columns == ["Date", "Currency From", "Currency To", "Exchange Rate"]
+    assert [tuple(r) for r in back.collect()] == [("2005-01-01", "USD", "IDR", "9290.0000")]
