@@ -1,15 +1,15 @@
-"""Connected components over shared attributes, as iterated Spark joins.
-
-Entities are linked when they share a group value (an address, an e-mail).
-Rather than emitting every pair inside a group, which is quadratic in the
-size of a popular group, each entity is joined to its groups (a star per
-group) and labels propagate through the groups: a group takes the smallest
-label of its members, a member the smallest label of its groups, then
-labels jump to their own label's label (pointer jumping), which shortens
-long chains quickly.  Every step is an aggregate with map-side partial
-aggregation, so a group holding a large share of all entities costs one
-partial row per task.  Each round is checkpointed to the shared checkpoint
-folder, cutting lineage so a lost executor recomputes one round at most.
+"""Connected components as iterated Spark joins.
+
+Links are rewritten by alternating two star steps until every node points at
+the smallest node of its component.  The large step links each node's larger
+neighbours to the smallest one it knows, the small step does so for the smaller
+neighbours; the number of steps grows with the logarithm of the longest
+chain, so no limit on it is needed.  Each step stores its links in the shared
+folder: a lost executor repeats one step at most.
+
+Minima combine before the shuffle.  The per-node minima are stored before they
+are joined back, so both sides of that join are shuffled afresh and adaptive
+execution can split a node that holds a large share of all links.
 """
 
 from __future__ import annotations
@@ -17,33 +17,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import shared_root
+from starhouse.session import stored
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and order-free checksum, to see when links stop changing."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("v", "u")).toDF("u", "v")
+    smallest = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "star")
+    return stored(both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                  .distinct(), "links")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = stored(links.groupBy("u").agg(F.min("v").alias("m")), "star")
+    moved = links.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return stored(moved.union(smallest).distinct(), "links")
+
+
+def link_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """``(node, component)`` for every node that has a link to another node.
+
+    ``component`` is the smallest node reachable.  Links with a NULL end and
+    links of a node to itself say nothing and are ignored; repeats are harmless.
+    """
+    a, b = F.col(left), F.col(right)
+    links = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), (a != b).alias("real"))
+                   .where("real").select("u", "v").distinct(), "links")
+    before, now = None, _fingerprint(links)
+    while now != before and now[0]:
+        links = _small_star(_large_star(links))
+        before, now = now, _fingerprint(links)
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .union(links.select("v", "v").distinct()))
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
+                         group: str = "group") -> DataFrame:
     """``(node, component)`` where component is the smallest node id reachable.
 
     ``nodes`` lists every node (isolated ones form their own component);
-    ``memberships`` lists ``(node, group)`` pairs.
+    ``memberships`` lists ``(node, group)`` pairs, and nodes that share a group
+    are connected.  Each member is linked to its group's smallest member, never
+    to all others, so a popular group costs one link per member.
     """
-    spark = nodes.sparkSession
-    shared_root(spark)
-    members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = (members.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
-        via_groups = members.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("gl"))
-        step = (labels.join(via_groups, "n", "left")
-                .select("n", F.least("label", F.coalesce("gl", "label")).alias("label")))
-        parent = step.select(F.col("n").alias("p"), F.col("label").alias("pl"))
-        jumped = (step.join(parent, step["label"] == parent["p"], "left")
-                  .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).dropna().distinct()
+    members = stored(members, "members")
+    first = stored(members.groupBy("g").agg(F.min("n").alias("first")), "first-members")
+    reached = link_components(members.join(first, "g").select("n", "first"), "n", "first")
+    return (nodes.select(F.col(node).alias("n")).distinct()
+            .join(reached.withColumnRenamed("node", "n"), "n", "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse relies on for scale: adaptive execution re-plans joins
 # from runtime sizes (broadcast only what turned out small), splits skewed
@@ -70,6 +70,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/starhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared root and return the written table.
+
+    Like a reliable checkpoint this cuts lineage and survives lost executors;
+    unlike one, the planner sees the table's true size, so size estimates do
+    not pile up over the steps of an iterative job.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can inspect a local path."""
     if path.startswith("file://"):

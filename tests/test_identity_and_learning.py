@@ -3,7 +3,7 @@
 import duckdb
 from pyspark.sql import functions as F
 
-from starhouse.operators.graph import connected_components
+from starhouse.operators.graph import connected_components, link_components
 from starhouse.plans import jobs
 
 
@@ -32,6 +32,13 @@ def test_components_on_chain_and_hub(spark):
     assert got[39] == 0 and got[129] == 0 and got[999] == 999
 
 
+def test_long_chain_with_smallest_ids_at_its_ends(spark):
+    order = [0, *range(2, 300), 1]
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(7, 7), (None, 3)], "a long, b long")
+    got = dict(link_components(links).collect())
+    assert got == dict.fromkeys(range(300), 0)
+
+
 def test_customer_clusters_match_union_find(spark, data_dir):
     root = f"{data_dir}/odd"
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in jobs.customer_identity_clusters(spark, root).collect()}
