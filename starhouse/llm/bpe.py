@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.hashing import HashIndex
+
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -45,49 +47,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class PairRanks:
-    """Rank of the token that two tokens merge into, by an open-addressing hash table."""
-
-    _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+    """Rank of the token that two tokens merge into, by a hash table."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.width = max(ranks.values()) + 2  # one id more, for padding
         found = {ranks[token[:i]] * self.width + ranks[token[i:]]: rank
                  for token, rank in ranks.items() for i in range(1, len(token))
                  if token[:i] in ranks and token[i:] in ranks}
-        bits = max(4, (4 * len(found)).bit_length())
-        self._shift = np.uint64(64 - bits)
-        self._mask = (1 << bits) - 1
-        self._keys = np.full(1 << bits, -1, dtype=np.int64)
-        self._ranks = np.full(1 << bits, NO_RANK, dtype=np.int32)
-        keys = np.fromiter(found.keys(), np.int64, len(found))
-        values = np.fromiter(found.values(), np.int32, len(found))
-        slots = self._slots(keys)
-        while len(keys):  # each free slot takes the first key that asks for it, the others move on
-            free = self._keys[slots] == -1
-            _, first = np.unique(np.where(free, slots, -1 - np.arange(len(slots))), return_index=True)
-            first = first[free[first]]
-            self._keys[slots[first]], self._ranks[slots[first]] = keys[first], values[first]
-            rest = np.ones(len(keys), dtype=bool)
-            rest[first] = False
-            keys, values, slots = keys[rest], values[rest], (slots[rest] + 1) & self._mask
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * self._FACTOR) >> self._shift).astype(np.int64)
+        self._index = HashIndex(np.fromiter(found.keys(), np.int64, len(found)))
+        self._ranks = np.array([*found.values(), NO_RANK], dtype=np.int32)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of many pairs; ``NO_RANK`` where a pair does not merge."""
-        keys = left.astype(np.int64) * self.width + right
-        slots = self._slots(keys)
-        held = self._keys[slots]
-        out = np.where(held == keys, self._ranks[slots], NO_RANK)
-        open_ = np.flatnonzero((held != keys) & (held != -1))
-        while len(open_):
-            slots[open_] = (slots[open_] + 1) & self._mask
-            held = self._keys[slots[open_]]
-            hit = held == keys[open_]
-            out[open_[hit]] = self._ranks[slots[open_[hit]]]
-            open_ = open_[~hit & (held != -1)]
-        return out
+        return self._ranks[self._index(left.astype(np.int64) * self.width + right)]
 
 
 class BytePairCoder:
