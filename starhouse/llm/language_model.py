@@ -12,7 +12,6 @@ A text is read as its lower-cased words with single spaces between them and one
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,12 +32,12 @@ END = "\n"  # not part of any word
 # corpus.  There can be at most 2^20 of a length, however large the corpus is.
 LEAST_SHARE = 2.0 ** -20
 SLICE_BYTES = 1 << 22
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_GAPS = str.maketrans("\t\n\v\f\r", "     ")
+_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
-def split_words(text: str) -> list[str]:
-    return [word for word in text.translate(_LOWER).translate(_GAPS).split(" ") if word]
+def split_words(text: str) -> list[bytes]:
+    """The words of a text in UTF-8, A-Z lower-cased; byte strings split at just the six characters between words."""
+    return text.encode(errors="replace").translate(_LOWER).split()
 
 
 def _sequences(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +79,7 @@ def count_sequences(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """``sequence`` and ``n`` for all runs of ``order + 1`` bytes in the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        texts = (" ".join(split_words(text or "")).encode(errors="replace")
+        texts = (b" ".join(split_words(text or ""))
                  for batch in batches for text in batch.column(0).to_pylist())
         for part in _slices(texts):
             new, n = np.unique(_sequences(part, order)[0], return_counts=True)
@@ -229,16 +228,16 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         levels, common = shared.value
         matcher = PartialMatcher(levels)
-        logs = {word: float(np.log10(c + 1)) for word, c in common.items()}
+        logs = {word.encode(): float(np.log10(c + 1)) for word, c in common.items()}
         for texts in batches:
             rows, coded = [], []
             for value in texts:
                 own = split_words(value or "")
-                coded.append(" ".join(own).encode(errors="replace"))
-                own.append(END)
+                coded.append(b" ".join(own))
+                own.append(END.encode())
                 found = [logs[word] for word in own if word in logs]
                 known = len(found) if 0.0 not in found else sum(x > 0 for x in found)
-                rows.append((len(own), known, sum(found), [word for word in own if word not in logs]))
+                rows.append((len(own), known, sum(found), [word.decode() for word in own if word not in logs]))
             scores = np.concatenate([matcher.scores(part) for part in _slices(iter(coded))] or [np.zeros(0)])
             frame = pd.DataFrame(rows, columns=["n_tokens", "known", "logs", "rare"])
             frame.insert(3, "score", scores)
