@@ -73,9 +73,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     order = F.struct("doc_id", "tie")
     first = rows.groupBy("part").agg(F.min(order).alias("first"))
     parts_in_turn = Window.orderBy("part")
+    # One small row for each range, and there are no more ranges than partitions.
     before = F.coalesce(F.lag("part").over(parts_in_turn), F.max("part").over(Window.partitionBy()))
     openers = first.withColumn("before", before).select("before", "first.*")
-    opening = (rows.join(openers, rows["doc_id"].eqNullSafe(openers["doc_id"]) & (rows["tie"] == openers["tie"]))
+    opening = (rows.join(F.broadcast(openers), rows["doc_id"].eqNullSafe(openers["doc_id"]) & (rows["tie"] == openers["tie"]))
                .select(rows["doc_id"], "text", rows["tie"], "before").dropDuplicates(["before"]))
     following = Window.partitionBy("part").orderBy("copied", "doc_id", "tie")
     return (rows.withColumn("copied", F.lit(False))
