@@ -35,7 +35,7 @@ NO_RANK = np.iinfo(np.int32).max
 # Texts are worked through in slices of about this many characters, and encoded
 # pieces and words are remembered up to a number of them; both bound a task's memory.
 SLICE_CHARACTERS = 1 << 21
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _GAP = regex.compile(r"\s ")
 
