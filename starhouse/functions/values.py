@@ -34,12 +34,16 @@ def safe_ratio(numerator, denominator) -> Column:
 def convert_amount(amount, rate) -> Column:
     """Exact product of an amount and a rate, kept to nine places.
 
-    Multiplying two decimal(38,9) values would be cut to six places, so the
-    operands are narrowed to decimal(19,9) and decimal(18,9) first: their
-    product fits decimal(38,18) exactly, and the final cast rounds half up.
-    Amounts must stay under 10^10 and rates under 10^9.
+    Multiplying two decimal(38,9) values would be cut to six places.  The whole
+    billions of an amount are therefore split off: both parts times a
+    decimal(18,9) rate fit 38 digits exactly, and only the sum's smaller part is rounded.
+    Amounts may reach 10^19 and rates 10^9.
     """
-    return (_as_col(amount).cast(DecimalType(19, 9)) * _as_col(rate).cast(DecimalType(18, 9))).cast(MONEY)
+    amount, rate = _as_col(amount).cast(DecimalType(28, 9)), _as_col(rate).cast(DecimalType(18, 9))
+    billions = F.floor(amount / F.lit(10 ** 9)).cast(DecimalType(10, 0))
+    rest = (amount - (billions * F.lit(10 ** 9)).cast(DecimalType(19, 0))).cast(DecimalType(19, 9))
+    whole = (billions * rate).cast(DecimalType(28, 9)) * F.lit(10 ** 9).cast(DecimalType(10, 0))
+    return ((rest * rate).cast(DecimalType(28, 9)) + whole.cast(DecimalType(28, 0))).cast(MONEY)
 
 
 def default_if_null(c, default) -> Column:

@@ -6,22 +6,25 @@ partitions: those receiving batch rows and those now holding the batch's keys
 (a key can move to another day).  Merged rows are staged first, because a job
 cannot overwrite the files it reads, then written back with dynamic partition
 overwrite, which replaces only the partitions present in the output.
-Partitions left with no rows are overwritten empty.  There is no atomic
-commit across partitions; a stopped run is repaired by running it again,
-since the set of rewritten partitions is recomputed from the batch's keys.
+Partitions left with no rows are overwritten empty.
+
+Parquet has no atomic commit across partitions, so the staged rows are kept in a
+journal beside the table until all partitions are replaced.  The next run first
+finishes what a stopped one had staged, and only then looks at the table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from starhouse.operators.cleaning import dedup_latest
-from starhouse.session import remove_own_dir, shared_root
+from starhouse.session import remove_own_dir
 
 DEFAULT_MARK = "1900-01-01"
 
@@ -111,21 +114,51 @@ def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     Listed partitions that receive no rows are overwritten empty.  Returns
     the partitions left empty.
     """
-    staging = f"{shared_root(spark)}/starhouse/staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging).select(rows.columns)
+    entry = f"{_journal(path)}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(partition_col).parquet(f"{entry}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{entry}/rows")
     present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    (_clustered(staged, partition_col, cluster_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     emptied = [v for v in partitions if v not in present]
-    if emptied:
-        empty = spark.createDataFrame([], rows.drop(partition_col).schema)
-        for value in emptied:
-            empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
-    remove_own_dir(spark, staging)
+    dirs = [_partition_dir(path, partition_col, value) for value in emptied]
+    spark.createDataFrame([(entry, rows.schema.json(), partition_col, list(cluster_cols), dirs)],
+                          READY).coalesce(1).write.parquet(f"{entry}/ready")
+    _replace(spark, path, entry, rows.schema, partition_col, cluster_cols, dirs)
+    remove_own_dir(spark, f"{entry}/rows")
     return emptied
 
 
+READY = "entry string, schema string, partition_col string, cluster_cols array<string>, emptied array<string>"
+
+
+def _journal(path: str) -> str:
+    return f"{path.rstrip('/')}.journal"
+
+
+def _replace(spark: SparkSession, path: str, entry: str, schema: StructType, partition_col: str,
+             cluster_cols: Sequence[str], emptied: Sequence[str]) -> None:
+    """Put an entry's staged rows in place and mark it done; doing so again changes nothing."""
+    staged = spark.read.schema(schema).parquet(f"{entry}/rows").select(schema.names)
+    (_clustered(staged, partition_col, cluster_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    empty = spark.createDataFrame([], staged.drop(partition_col).schema)
+    for folder in emptied:
+        empty.write.mode("overwrite").parquet(folder)
+    spark.createDataFrame([(entry,)], "entry string").coalesce(1).write.mode("overwrite").parquet(f"{entry}/done")
+
+
+def finish_stopped_runs(spark: SparkSession, path: str) -> int:
+    """Complete the replacements that a stopped run had staged for the table at ``path``; returns how many."""
+    ready = read_table(spark, f"{_journal(path)}/*/ready", StructType.fromDDL(READY))
+    if ready is None:
+        return 0
+    done = read_table(spark, f"{_journal(path)}/*/done", StructType.fromDDL("entry string"))
+    left = (ready if done is None else ready.join(done, "entry", "left_anti")).collect()
+    for row in left:
+        _replace(spark, path, row["entry"], StructType.fromJson(json.loads(row["schema"])), row["partition_col"],
+                 row["cluster_cols"], row["emptied"])
+    return len(left)
+
+
 def merge_into_partitioned(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                            partition_col: str, cluster_cols: Sequence[str] = (),
                            order_by: Sequence[str] | None = None, tie_breakers: Sequence[str] = ()) -> dict:
@@ -139,6 +172,7 @@ def merge_into_partitioned(spark: SparkSession, path: str, batch: DataFrame, key
     receiving rows or holding the batch's keys are rewritten.
     """
     keys = list(keys)
+    finish_stopped_runs(spark, path)
     target = read_table(spark, path, batch.schema)
     if target is None:
         first = batch if order_by is None else dedup_latest(batch, keys, order_by, tie_breakers)
@@ -162,4 +196,4 @@ def merge_into_partitioned(spark: SparkSession, path: str, batch: DataFrame, key
 
 
 __all__ = ["date_window", "high_water_mark", "since_high_water", "read_table", "write_partitioned",
-           "merge_into_partitioned", "read_like", "rewrite_partitions"]
+           "merge_into_partitioned", "finish_stopped_runs", "read_like", "rewrite_partitions"]

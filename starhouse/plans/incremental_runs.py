@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from starhouse.operators.incremental import high_water_mark, merge_into_partitioned, read_like, read_table
+from starhouse.operators.incremental import (finish_stopped_runs, high_water_mark, merge_into_partitioned, read_like,
+                                             read_table)
 from starhouse.operators.temporal import date_spine
 from starhouse.plans.pipeline import CLUSTER_COLUMNS, FACT_LAYOUT
 from starhouse.plans.warehouse import Warehouse
@@ -30,6 +31,7 @@ def run_window(spark: SparkSession, wh: Warehouse, name: str, path: str, start:
 def run_from_high_water(spark: SparkSession, wh: Warehouse, name: str, path: str) -> DataFrame:
     """Build the batch from the target's latest date (redoing that day) and merge it."""
     key, date_col = FACT_LAYOUT[name]
+    finish_stopped_runs(spark, path)  # else the mark of a half-written table would skip days
     mark = high_water_mark(read_table(spark, path), date_col)
     batch = getattr(wh, name)(mark=mark)
     merge_into_partitioned(spark, path, batch, [key], date_col, CLUSTER_COLUMNS)

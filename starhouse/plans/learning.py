@@ -11,8 +11,8 @@ from starhouse.plans.warehouse import Warehouse
 
 # Rentals before this date train the return-days model; later ones are scored.
 TRAIN_BEFORE = "2025-01-01"
-# Smallest training group whose own median is trusted over the global one.
-MIN_GROUP_ROWS = 200
+# A group's median counts as much as the global one when the group has this many rows.
+BALANCED_ROWS = 200
 MEDIAN_ACCURACY = 10000
 
 
@@ -30,8 +30,8 @@ def return_days_model(wh: Warehouse, train_before: str = TRAIN_BEFORE, group_by:
     """Learn a grouped median of rental length (days) for absolute error.
 
     The median is the constant that minimises mean absolute error, so each
-    group (by default the film's allowed duration) predicts its own median
-    when it has enough training rows and the global median otherwise.
+    group (by default the film's allowed duration) predicts its own median,
+    drawn towards the global one the more the fewer training rows it has.
     Medians come from Greenwald-Khanna summaries merged across tasks, so the
     model trains in one aggregation pass at any scale.  Returns the model
     table and the global median row.
@@ -43,8 +43,7 @@ def return_days_model(wh: Warehouse, train_before: str = TRAIN_BEFORE, group_by:
     overall = train.agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY).alias("global_median"))
     groups = (train.groupBy(*group_by)
               .agg(F.percentile_approx("label", 0.5, MEDIAN_ACCURACY).alias("group_median"),
-                   F.count(F.lit(1)).alias("rows"))
-              .where(F.col("rows") >= MIN_GROUP_ROWS))
+                   F.count(F.lit(1)).alias("rows")))
     return groups, overall
 
 
@@ -56,8 +55,11 @@ def predict_return_days(wh: Warehouse, train_before: str = TRAIN_BEFORE) -> Data
     scored = (_rental_features(wh)
               .where((F.col("rental_date") >= F.lit(train_before).cast("timestamp_ntz"))
                      & F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date")))
-              .join(F.broadcast(groups.select(*group_by, "group_median")), list(group_by), "left"))
-    pred = F.greatest(F.coalesce("group_median", F.lit(median if median is not None else 0.0)), F.lit(0.0))
+              .join(F.broadcast(groups.select(*group_by, "group_median", "rows")), list(group_by), "left"))
+    overall_median = F.lit(median if median is not None else 0.0)
+    share = F.col("rows") / (F.col("rows") + BALANCED_ROWS)
+    blended = F.col("group_median") * share + overall_median * (1 - share)
+    pred = F.greatest(F.coalesce(blended, overall_median), F.lit(0.0))
     return scored.select("rental_id", pred.cast("double").alias("predicted_days"))
 
 

@@ -9,9 +9,10 @@ file written with a drifted type still yields the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 # Declared bronze schemas, in source column order.
 BRONZE_DDL = {
@@ -56,14 +57,23 @@ def bronze_schema(table: str) -> StructType:
 def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
-    A declared column missing from ``df`` becomes a typed NULL; extra columns
-    are dropped.  Under ANSI mode an impossible cast (text in an id) fails.
+    Extra columns are dropped.  A missing column is an error that names all of
+    them, and so is a fraction in a whole-number column: neither may pass as
+    NULL or as another id.  Under ANSI mode an impossible cast (text in an id) fails.
     """
-    present = set(df.columns)
-    return df.select([
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"declared columns are missing: {', '.join(missing)}")
+    return df.select([_whole(df, f).alias(f.name) for f in schema.fields])
+
+
+def _whole(df: DataFrame, field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, IntegralType) and isinstance(df.schema[field.name].dataType, FractionalType):
+        cut = value.cast(field.dataType)
+        problem = F.concat(F.lit(f"{field.name} is not a whole number: "), value.cast("string"))
+        return F.when(value.isNull() | (cut == value), cut).otherwise(F.raise_error(problem).cast(field.dataType))
+    return value.cast(field.dataType)
 
 
 class BronzeSource:
@@ -93,5 +103,7 @@ class BronzeSource:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise

@@ -1,0 +1,75 @@
+"""Stopped merges are finished by the next run; bad extracts are refused; large amounts convert exactly."""
+
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starhouse.functions.values import convert_amount
+from starhouse.operators import incremental
+from starhouse.sources import landing
+from starhouse.sources.bronze import conform_to_schema
+
+ROWS = "id long, v string, day date"
+
+
+def _frame(spark, rows):
+    return spark.createDataFrame(rows, "id long, v string, day string").withColumn("day", F.col("day").cast("date"))
+
+
+@pytest.mark.parametrize("written_before_stop", [False, True])
+def test_next_run_finishes_a_stopped_merge(spark, scratch, monkeypatch, written_before_stop):
+    path = f"{scratch}/table"
+    incremental.merge_into_partitioned(spark, path, _frame(spark, [(1, "a", "2024-01-01"), (2, "a", "2024-01-02")]), ["id"], "day")
+    replace = incremental._replace
+
+    def stops(spark, path, entry, *rest):
+        if written_before_stop:
+            replace(spark, path, entry, *rest)
+            incremental.remove_own_dir(spark, f"{entry}/done")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "_replace", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.merge_into_partitioned(spark, path, _frame(spark, [(1, "b", "2024-01-03"), (3, "b", "2024-01-05")]), ["id"], "day")
+    monkeypatch.setattr(incremental, "_replace", replace)
+    assert incremental.finish_stopped_runs(spark, path) == 1
+    assert incremental.finish_stopped_runs(spark, path) == 0
+    rows = spark.read.schema(ROWS).parquet(path).orderBy("id").collect()
+    assert [(r["id"], r["v"], str(r["day"])) for r in rows] == [
+        (1, "b", "2024-01-03"), (2, "a", "2024-01-02"), (3, "b", "2024-01-05")]
+
+
+def test_missing_columns_and_fractional_ids_are_refused(spark):
+    schema = StructType.fromDDL("id long, name string, at date")
+    with pytest.raises(ValueError, match="name, at"):
+        conform_to_schema(spark.createDataFrame([(1,)], "id long"), schema)
+    frame = spark.createDataFrame([(3.0, None, None), (None, None, None)], "id double, name int, at date")
+    assert [r["id"] for r in conform_to_schema(frame, schema).collect()] == [3, None]
+    with pytest.raises(Exception, match="3.7"):
+        conform_to_schema(spark.createDataFrame([(3.7, None, None)], "id double, name int, at date"), schema).collect()
+
+
+def test_amounts_beyond_ten_billion_convert_exactly(spark):
+    amounts = [2e10, -2.5e10, 1.99, 0.0, None, 9999999999.99]
+    frame = spark.createDataFrame([(a,) for a in amounts], "amount double")
+    got = [r[0] for r in frame.select(convert_amount("amount", F.lit("15750.123456789").cast("decimal(18,9)"))).collect()]
+    expected = [None if a is None else (Decimal(repr(a)) * Decimal("15750.123456789")).quantize(Decimal("1e-9"), "ROUND_HALF_UP")
+                for a in amounts]
+    assert got == expected
+
+
+def test_a_window_loads_only_what_it_landed(spark, scratch):
+    def payments(amount, day):
+        return spark.createDataFrame([(1, 1, 1, 1, amount, f"{day} 10:00:00")], "payment_id long, customer_id long, "
+                                     "staff_id long, rental_id long, amount double, payment_date string").withColumn(
+            "payment_date", F.col("payment_date").cast("timestamp_ntz"))
+
+    area, target = f"{scratch}/landing", f"{scratch}/payment"
+    landing.ingest_window(spark, payments(1.0, "2024-01-01"), "payment", area, target, "2024-01-01", "2024-01-02")
+    landing.load_partitions(landing.with_day(payments(99.0, "2024-01-01"), "payment_date"), target)
+    landing.ingest_window(spark, payments(5.0, "2024-01-02"), "payment", area, target, "2024-01-01", "2024-01-03")
+    assert sorted(r["amount"] for r in spark.read.parquet(target).collect()) == [5.0, 99.0]
+    out = landing.ingest_window(spark, payments(5.0, "2024-01-02"), "payment", area, target, "2025-01-01", "2025-01-03")
+    assert out["target_rows"] == 2
