@@ -11,16 +11,21 @@ from starhouse.functions.values import MONEY, safe_ratio
 
 
 def lookup(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-           columns: dict[str, str]) -> DataFrame:
+           columns: dict[str, str], spread_by: str | None = None) -> DataFrame:
     """Left many-to-one lookup: attach ``columns`` (dim name -> output name).
 
     The dimension must be unique on ``right_on`` (silver models are), so fact
     rows never multiply.  A NULL or unknown key gives NULLs.  Rows with a
-    NULL key all hash to one shuffle partition; adaptive execution splits
-    that partition on the streamed (left) side when it is skewed.
+    NULL key would all hash to one shuffle partition.  Where there may be many,
+    name a column with many values as ``spread_by``: its hash then decides
+    where such a row goes (``left_on`` must be a bigint).
     """
     d = dim.select(F.col(right_on).alias("__lk_key"), *[F.col(c).alias(o) for c, o in columns.items()])
-    return df.join(d, F.col(left_on) == F.col("__lk_key"), "left").drop("__lk_key")
+    match = F.col(left_on) == F.col("__lk_key")
+    if spread_by:
+        match = ((F.coalesce(F.col(left_on), F.xxhash64(spread_by)) == F.col("__lk_key"))
+                 & F.col(left_on).isNotNull())
+    return df.join(d, match, "left").drop("__lk_key")
 
 
 def flatten_geography(df: DataFrame, address: DataFrame, city: DataFrame, country: DataFrame,
@@ -103,10 +108,5 @@ def allocate_measure(measures: DataFrame, bridge: DataFrame, on: str, measure: s
                  F.countDistinct(on).alias("entity_count")))
 
 
-def attach_scalar(df: DataFrame, name: str, value) -> DataFrame:
-    """Attach a constant (an uncorrelated scalar) to every row."""
-    return df.withColumn(name, value)
-
-
 __all__ = ["lookup", "flatten_geography", "bridge_weights", "primary_member", "rollup_children",
-           "attach_rollup", "allocate_measure", "attach_scalar"]
+           "attach_rollup", "allocate_measure"]

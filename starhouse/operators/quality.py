@@ -16,10 +16,6 @@ from pyspark.sql.types import TimestampNTZType
 from starhouse.functions.dates import whole_days_between
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNull())
-
-
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values held by more than one row, with their row count."""
     return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))

@@ -187,13 +187,6 @@ def effective_intervals(history: DataFrame, keys: Sequence[str], valid_from: str
             .withColumn(current, F.col(valid_to).isNull()))
 
 
-def next_version_start(dim: DataFrame, keys: Sequence[str], start: str = "effective_start_date",
-                       name: str = "next_start_date") -> DataFrame:
-    """The start of each version's successor (NULL for the last)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc())
-    return dim.withColumn(name, F.lead(start).over(w))
-
-
 def point_in_time_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, ts: str,
                        columns: dict[str, str], start: str = "effective_start_date",
                        end: str = "effective_end_date", bounds: str = "half_open") -> DataFrame:
@@ -289,13 +282,8 @@ def backward_as_of(points: DataFrame, partition_by: Sequence[str], date_col: str
             .drop("__from", "__to"))
 
 
-def latest_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Alias of :func:`dedup_latest` for readability in temporal code."""
-    return dedup_latest(df, keys, order_by)
-
-
 __all__ = [
     "date_spine", "validity_ranges", "versions_from_updates", "close_intervals", "apply_snapshot",
-    "replay_periodic_snapshots", "effective_intervals", "next_version_start", "point_in_time_join",
+    "replay_periodic_snapshots", "effective_intervals", "point_in_time_join",
     "range_join", "backward_as_of", "latest_first", "BEGINNING_OF_TIME", "END_OF_TIME",
 ]

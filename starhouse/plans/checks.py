@@ -7,6 +7,7 @@ checks run over lazily built models or over the tables a run has written.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from starhouse.functions.keys import key_text
 from starhouse.operators.quality import (
     FILM_RATINGS, check_accepted_values, check_between, check_freshness, check_grain, check_no_overlap,
-    check_one_current, check_rate_coverage, check_relationship, count_rows, row_check_counts,
+    check_one_current, check_rate_coverage, check_relationship, check_unique, check_unique_combination, count_rows,
+    row_check_counts,
 )
 from starhouse.plans.silver import LANDED_MODELS, SILVER_SPECS
+from starhouse.session import stored
 
 # Instant at which source freshness is evaluated, and its limits in days.
 FRESHNESS_AS_OF = "2026-08-15 00:00:00"
@@ -48,6 +51,29 @@ GOLD_SURROGATE_KEYS = {
     "fact_payment": "payment_sk",
 }
 
+# Declared tests that the quality report leaves out: columns that must hold a value,
+GOLD_REQUIRED = {
+    "dim_film": ["film_sk", "film_id"], "dim_store": ["store_sk", "store_id"], "dim_actor": ["actor_sk", "actor_id"],
+    "dim_date": ["date"], "dim_currency": ["currency_code"],
+    "dim_customer": ["customer_id", "effective_start_date", "effective_end_date"],
+    "dim_staff": ["staff_id", "effective_start_date", "effective_end_date"],
+    "fact_currency_rate": ["currency_sk", "rate_value", "effective_start_date", "effective_end_date"],
+    "bridge_film_actor": ["film_sk", "actor_sk"],
+    "fact_rental": ["rental_id", "customer_id", "film_id", "store_id", "rental_date_id", "is_paid", "is_returned"],
+    "fact_payment": ["payment_id", "customer_id", "payment_date_id", "currency_sk", "amount_usd", "amount_idr"],
+}
+# columns whose values may not repeat,
+GOLD_DISTINCT = {
+    "dim_film": ["film_sk", "film_id"], "dim_store": ["store_sk", "store_id"], "dim_actor": ["actor_sk", "actor_id"],
+    "dim_date": ["date"], "dim_currency": ["currency_code"], "fact_rental": ["rental_id"],
+    "fact_payment": ["payment_id"],
+}
+# and columns whose values the named dimension must have in its column of that name.
+GOLD_LINKS = [
+    ("fact_rental", "film_id", "dim_film"), ("fact_rental", "store_id", "dim_store"),
+    ("bridge_film_actor", "film_sk", "dim_film"), ("bridge_film_actor", "actor_sk", "dim_actor"),
+]
+
 
 def _key_text(keys: list[str]) -> F.Column:
     parts = [F.coalesce(key_text(k), F.lit("NULL")) for k in keys]
@@ -102,13 +128,52 @@ def film_rating_values(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def gold_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
-    out = None
+    """Foreign key values without a parent.  Every child and parent table is read once for all its relationships."""
+    def keys(table: str, columns: dict[str, str]) -> DataFrame:
+        pairs = [F.struct(F.lit(name).alias("relationship"), F.col(c).cast("string").alias("value"))
+                 for name, c in columns.items()]
+        return models[table].select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+
+    children: dict[str, dict[str, str]] = {}
+    parents: dict[str, dict[str, str]] = {}
     for child, col, parent, pk in GOLD_RELATIONSHIPS:
-        v = check_relationship(models[child].select(col), col, models[parent], pk)
-        v = v.select(F.lit(f"{child}.{col}").alias("relationship"), F.col(col).cast("string").alias("value"),
-                     F.col("rows").cast("bigint").alias("rows"))
-        out = v if out is None else out.unionByName(v)
-    return out
+        children.setdefault(child, {})[f"{child}.{col}"] = col
+        parents.setdefault(parent, {})[f"{child}.{col}"] = pk
+    held = reduce(DataFrame.unionByName, [keys(*item) for item in children.items()])
+    known = reduce(DataFrame.unionByName, [keys(*item) for item in parents.items()])
+    return (held.groupBy("relationship", "value").agg(F.count(F.lit(1)).alias("rows"))
+            .join(known, ["relationship", "value"], "left_anti"))
+
+
+def gold_declared_tests(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Declared gold tests beyond those of :func:`quality_report`, one row each, passed ones too.
+
+    ``failures`` counts repeated values (unique), rows with NULL (not_null) or
+    rows whose value has no parent (relationships).  Each fact is built once,
+    with the tested columns only.
+    """
+    facts = {name: stored(models[name].select(*GOLD_REQUIRED[name]), f"{name}-tested")
+             for name in ("fact_rental", "fact_payment")}
+
+    def table(name: str) -> DataFrame:
+        return facts[name] if name in facts else models[name]
+
+    def named(counts: DataFrame, test: str) -> DataFrame:
+        return counts.select("model", F.col("check").alias("column_name"), F.lit(test).alias("test"), "failures")
+
+    parts = [named(row_check_counts(table(name), name, {c: F.col(c).isNull() for c in columns}), "not_null")
+             for name, columns in GOLD_REQUIRED.items()]
+    parts += [named(count_rows(check_unique(table(name), c), name, c), "unique")
+              for name, columns in GOLD_DISTINCT.items() for c in columns]
+    pairs = check_unique_combination(table("bridge_film_actor").dropna(subset=["film_id", "actor_id"]),
+                                     ["film_id", "actor_id"])
+    parts.append(named(count_rows(pairs, "bridge_film_actor", "film_id,actor_id"), "unique"))
+    for child, column, parent in GOLD_LINKS:
+        orphans = check_relationship(table(child), column, table(parent), column)
+        parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
+            F.lit(child).alias("model"), F.lit(column).alias("column_name"), F.lit("relationships").alias("test"),
+            "failures"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def payment_amount_nonnegative(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -174,27 +239,16 @@ def quality_report(models: Mapping[str, DataFrame], bronze_rental: DataFrame,
     fp = models["fact_payment"]
     parts.append(row_check_counts(fp, "fact_payment", {
         "not_null:payment_sk": F.col("payment_sk").isNull(),
-        "not_null:customer_id": F.col("customer_id").isNull(),
-        "not_null:payment_date_id": F.col("payment_date_id").isNull(),
-        "not_null:currency_sk": F.col("currency_sk").isNull(),
-        "not_null:amount_usd": F.col("amount_usd").isNull(),
-        "not_null:amount_idr": F.col("amount_idr").isNull(),
         "accepted_range:amount_usd": F.col("amount_usd") < 0,
         "rate_coverage": F.col("amount_idr_rate").isNull(),
     }))
-    fr = models["fact_rental"]
-    parts.append(row_check_counts(fr, "fact_rental", {
-        "not_null:rental_sk": F.col("rental_sk").isNull(),
-        "not_null:customer_id": F.col("customer_id").isNull(),
-        "not_null:film_id": F.col("film_id").isNull(),
-        "not_null:store_id": F.col("store_id").isNull(),
-        "not_null:rental_date_id": F.col("rental_date_id").isNull(),
-        "not_null:is_paid": F.col("is_paid").isNull(),
-        "not_null:is_returned": F.col("is_returned").isNull(),
-    }))
-    parts.append(count_rows(check_grain(fr, "rental_id"), "fact_rental", "grain:rental_id"))
+    parts.append(count_rows(check_grain(models["fact_rental"], "rental_id"), "fact_rental", "grain:rental_id"))
+    bridge = models["bridge_film_actor"].select("film_sk", "actor_sk")
+    parts.append(row_check_counts(bridge, "bridge_film_actor", {f"not_null:{c}": F.col(c).isNull() for c in bridge.columns}))
+    parts.append(count_rows(check_unique_combination(bridge, bridge.columns), "bridge_film_actor",
+                            "unique_combination:film_sk,actor_sk"))
     for model, key in GOLD_SURROGATE_KEYS.items():
-        if model not in ("fact_payment", "fact_rental"):
+        if model != "fact_payment":
             parts.append(row_check_counts(models[model].select(key), model, {f"not_null:{key}": F.col(key).isNull()}))
         dup = models[model].where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
         parts.append(count_rows(dup, model, f"unique:{key}"))

@@ -135,6 +135,7 @@ def open_rentals_by_store(spark, root): return reports.open_rentals_by_store(war
 def top_films_by_month(spark, root): return reports.top_films_by_month(warehouse(spark, root))
 def inventory_utilization(spark, root): return reports.inventory_utilization(warehouse(spark, root))
 def daily_rentals_by_store(spark, root): return reports.daily_rentals_by_store(warehouse(spark, root))
+def rentals_by_calendar_day(spark, root): return reports.rentals_by_calendar_day(warehouse(spark, root))
 def active_customers_by_month(spark, root): return reports.active_customers_by_month(warehouse(spark, root))
 def staff_monthly_collections(spark, root): return reports.staff_monthly_collections(warehouse(spark, root))
 def revenue_by_category_month(spark, root): return reports.revenue_by_category_month(warehouse(spark, root))
@@ -176,6 +177,7 @@ def check_silver_keys(spark, root): return checks.silver_key_checks(_models(spar
 def check_silver_not_null(spark, root): return checks.silver_not_null(_models(spark, root))
 def check_film_rating_values(spark, root): return checks.film_rating_values(_models(spark, root))
 def check_gold_relationships(spark, root): return checks.gold_relationships(_models(spark, root))
+def check_gold_declared_tests(spark, root): return checks.gold_declared_tests(_models(spark, root))
 def check_payment_amount_nonnegative(spark, root): return checks.payment_amount_nonnegative(_models(spark, root))
 def check_payment_rate_coverage(spark, root): return checks.payment_rate_coverage(_models(spark, root))
 def check_fact_rental_grain(spark, root): return checks.fact_rental_grain(_models(spark, root))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
-from starhouse.functions.dates import days_between, hours_between, month_start, whole_days_between
+from starhouse.functions.dates import (date_key, date_names, date_parts, days_between, hours_between, month_start,
+                                       whole_days_between)
 from starhouse.functions.values import MONEY, convert_amount
 from starhouse.operators.modeling import allocate_measure
 from starhouse.operators.temporal import point_in_time_join, range_join
@@ -34,13 +35,7 @@ def converted_payments(wh: Warehouse) -> DataFrame:
 
 def payments_with_copy(wh: Warehouse, payments: DataFrame | None = None) -> DataFrame:
     """Payments with ``film_id`` and ``store_id`` through rental and copy (left joins)."""
-    pay = payments if payments is not None else wh.silver("stg_payment")
-    rental = wh.silver("stg_rental").select(F.col("rental_id").alias("__r_id"),
-                                            F.col("inventory_id").alias("__r_inv"))
-    inv = wh.silver("stg_inventory").select(F.col("inventory_id").alias("__i_id"), "film_id", "store_id")
-    out = pay.join(rental, F.col("rental_id") == F.col("__r_id"), "left")
-    out = out.join(inv, F.col("__r_inv") == F.col("__i_id"), "left")
-    return out.drop("__r_id", "__r_inv", "__i_id")
+    return wh.payments_with_copy(payments if payments is not None else wh.silver("stg_payment"))
 
 
 def known_rentals(wh: Warehouse) -> DataFrame:
@@ -130,6 +125,20 @@ def daily_rentals_by_store(wh: Warehouse) -> DataFrame:
                  F.coalesce(F.sum("total_paid_usd"), F.lit(0)).cast(MONEY).alias("revenue_usd")))
 
 
+def rentals_by_calendar_day(wh: Warehouse) -> DataFrame:
+    """Every day from the first rental to the last, with its weekday and its rentals, 0 where there were none."""
+    counts = (known_rentals(wh).where(F.col("rental_date").isNotNull())
+              .groupBy(F.to_date("rental_date").alias("date")).agg(F.count(F.lit(1)).alias("rentals")))
+    span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last")).where(F.col("first").isNotNull())
+    days = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("date"))
+    d = F.col("date")
+    parts, names = date_parts(d), date_names(d)
+    return (days.join(counts, "date", "left")
+            .select(d, date_key(d).cast("bigint").alias("date_id"), names["day_name"].alias("day_name"),
+                    names["month_name"].alias("month_name"), parts["day_of_week"].cast("bigint").alias("day_of_week"),
+                    parts["is_weekend"].alias("is_weekend"), F.coalesce("rentals", F.lit(0)).alias("rentals")))
+
+
 def active_customers_by_month(wh: Warehouse) -> DataFrame:
     r = wh.silver("stg_rental").where(F.col("rental_date").isNotNull())
     return (r.groupBy(month_start("rental_date").alias("month"))

@@ -31,6 +31,7 @@ from starhouse.plans.silver import (
     SILVER_SPECS, actor_rows_from_links, build_silver, category_rows_from_links, language_rows_from_films,
     store_rows_from_staff,
 )
+from starhouse.session import stored
 from starhouse.sources.bronze import BronzeSource
 
 # Default run clock and calendar range.
@@ -46,17 +47,6 @@ CONVERSION_CURRENCY = "IDR"
 CUSTOMER_TRACKED = ["store_id", "first_name", "last_name", "email", "address_id", "is_active", "create_date"]
 STAFF_TRACKED = ["first_name", "last_name", "email", "address_id", "store_id", "username", "is_active"]
 
-FACT_RENTAL_COLUMNS = [
-    "rental_sk", "rental_id", "customer_sk", "customer_id", "staff_sk", "staff_id", "film_id", "store_id",
-    "inventory_id", "rental_date_id", "return_date_id", "rental_date", "return_date", "actual_rental_duration",
-    "is_returned", "is_paid", "payment_count", "total_paid_usd", "last_update", "__created_timestamp",
-]
-FACT_PAYMENT_COLUMNS = [
-    "payment_sk", "payment_id", "customer_sk", "customer_id", "staff_sk", "staff_id", "film_id", "store_id",
-    "rental_id", "currency_sk", "payment_date_id", "payment_date", "amount_usd", "amount_idr_rate",
-    "amount_idr", "has_rate", "has_rental", "__created_timestamp",
-]
-
 
 class Warehouse:
     """Builds silver and gold models from one bronze source and one clock."""
@@ -75,7 +65,7 @@ class Warehouse:
     def with_as_of(self, as_of: str) -> "Warehouse":
         """The same bronze and silver, with another run clock for gold stamps."""
         other = Warehouse(self.spark, self.bronze, as_of)
-        other._memo = {k: v for k, v in self._memo.items() if k.startswith("stg_") or k.endswith("_history")}
+        other._memo = {k: v for k, v in self._memo.items() if k.startswith("stg_") or k.endswith(("_history", "_versions"))}
         return other
 
     # ---- silver ---------------------------------------------------------------
@@ -116,6 +106,21 @@ class Warehouse:
             return versions_from_updates(rows, ["staff_id"], "last_update", STAFF_TRACKED)
         return self._once("staff_history", build)
 
+    def versions(self, entity: str) -> DataFrame:
+        """Surrogate key and validity of every ``customer`` or ``staff`` version.
+
+        This is all that facts need of the dimension.  It is stored once, and so
+        is shuffled anew by each join: adaptive execution splits a hot
+        customer's partition only when both sides of a join are fresh shuffles.
+        """
+        def build():
+            key = f"{entity}_id"
+            spans = effective_intervals(getattr(self, f"{entity}_history")(), [key])
+            return stored(spans.select(
+                surrogate_key(key, timestamp_key_text("effective_start_date")).alias(f"{entity}_sk"), key,
+                "effective_start_date", "effective_end_date"), f"{entity}-versions")
+        return self._once(f"{entity}_versions", build)
+
     # ---- dimensions -----------------------------------------------------------
 
     def dim_date(self, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -232,9 +237,18 @@ class Warehouse:
         return roll.select("rental_id", "is_paid", "payment_count", "total_paid_usd")
 
     def _versions(self, fact: DataFrame, ts: str) -> DataFrame:
-        fact = point_in_time_join(fact, self.dim_customer(), "customer_id", "customer_id", ts,
-                                  {"customer_sk": "customer_sk"})
-        return point_in_time_join(fact, self.dim_staff(), "staff_id", "staff_id", ts, {"staff_sk": "staff_sk"})
+        for entity in ("customer", "staff"):
+            fact = point_in_time_join(fact, self.versions(entity), f"{entity}_id", f"{entity}_id", ts,
+                                      {f"{entity}_sk": f"{entity}_sk"})
+        return fact
+
+    def payments_with_copy(self, payments: DataFrame) -> DataFrame:
+        """Payments with the ``film_id`` and ``store_id`` of the rented copy, NULL where there is none."""
+        out = lookup(payments, self.silver("stg_rental"), "rental_id", "rental_id",
+                     {"inventory_id": "__inventory_id"}, spread_by="payment_id")
+        out = lookup(out, self.silver("stg_inventory"), "__inventory_id", "inventory_id",
+                     {"film_id": "film_id", "store_id": "store_id"}, spread_by="payment_id")
+        return out.drop("__inventory_id")
 
     def fact_rental(self, window: tuple[str, str] | None = None, mark=None) -> DataFrame:
         """Rental fact: rentals of known copies, with versions, dates and payments.
@@ -273,13 +287,7 @@ class Warehouse:
             pay = date_window(pay, "payment_date", *window)
         elif mark is not None:
             pay = since_high_water(pay, "payment_date", mark)
-        rental = self.silver("stg_rental").select(F.col("rental_id").alias("__r_id"),
-                                                  F.col("inventory_id").alias("__r_inventory_id"))
-        inventory = self.silver("stg_inventory").select(F.col("inventory_id").alias("__i_id"),
-                                                        "film_id", "store_id")
-        ctx = pay.join(rental, F.col("rental_id") == F.col("__r_id"), "left")
-        ctx = ctx.join(inventory, F.col("__r_inventory_id") == F.col("__i_id"), "left")
-        ctx = range_join(ctx, self.conversion_periods(), "payment_date", {"rate_value": "amount_idr_rate"})
+        ctx = range_join(self.payments_with_copy(pay), self.conversion_periods(), "payment_date", {"rate_value": "amount_idr_rate"})
         ctx = self._versions(ctx, "payment_date")
         usd_key = surrogate_key(F.lit(REPORTING_CURRENCY))
         return ctx.select(
@@ -293,4 +301,4 @@ class Warehouse:
             *[c.alias(n) for n, c in audit_columns(self.as_of).items()])
 
 
-__all__ = ["Warehouse", "DEFAULT_AS_OF", "FACT_RENTAL_COLUMNS", "FACT_PAYMENT_COLUMNS", "CURRENCIES"]
+__all__ = ["Warehouse", "DEFAULT_AS_OF", "CURRENCIES"]
