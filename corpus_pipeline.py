@@ -27,12 +27,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
+    Documents without an id come last in their group, and the same id sorts by a hash of the text.
     Rows that repeat an id with the same text are copies too; those with another
     text of another group stay.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint")).alias("kept")).select("kept.*")
-    return docs.join(first.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    # Rows that share this key have the same text and so the same group.
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.select(F.col("component_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(first, "_key").dropDuplicates(["_key"]).select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

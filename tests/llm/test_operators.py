@@ -216,3 +216,16 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark):
         assert docs.columns == list(corpus_pipeline.COLUMNS)
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert all(row["n_tokens"] * 4 == len(row["ids"]) for row in tokens)
+
+
+def test_pipeline_keeps_the_first_row_of_each_group_of_copies(spark):
+    import corpus_pipeline
+
+    rows = [(i, t) for i, t, _, _ in ODD] + [(None, ODD[0][1]), (None, "copies that all lack an id"), (None, "copies that all lack an id"),
+                                             (8, "a second text under the id eight"), (9, "a second text under the id eight")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = Counter((row["doc_id"], row["text"]) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert kept == Counter([(1, ODD[0][1]), (2, "another text under the same id"), (3, None), (6, LONG), (7, ODD[8][1]),
+                            (None, "a row without an id"), (8, "x"), (None, "copies that all lack an id"),
+                            (8, "a second text under the id eight")])
