@@ -5,7 +5,8 @@ minimisation, into one transition array over classes of bytes.  A text is read
 once, whatever the number of rules.  Bytes that no rule can match end every
 match that is under way, so the stretches between them are independent and are
 read side by side, one byte of each at a time.  Where the automaton reports a
-rule, the rule's own expression then gives the exact span.
+rule, the rule's own expression then gives the exact span, which may go on over
+the lines that follow.
 """
 
 from __future__ import annotations
@@ -21,13 +22,25 @@ from pyspark.sql import functions as F
 
 
 class Rule(NamedTuple):
-    """``group`` of a match must have ``least`` characters, else the match is dropped."""
+    """``group`` of a match must have ``least`` characters, else the match is dropped.
+
+    ``rest`` continues ``pattern`` from its end and, unlike it, may match line ends.
+    """
 
     kind: str
     pattern: str
     ignore_case: bool = False
     group: int = 0
     least: int = 0
+    rest: str = ""
+
+
+# A key ends with the line that names it again.  If that is missing before another key begins, the key is
+# all lines of Base64 that follow, with the fields before them; line ends may be written as escapes.
+_BREAK = r"(?:\s|\\[nr])"
+_BASE64 = r"""(?:[A-Za-z0-9+/]{32,}+={0,2}|[A-Za-z0-9+/]++={0,2}(?=[\x20\t\r"',;]*+(?:\n|\\|\Z)))"""
+KEY_BODY = (r"(?:(?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20\1PRIVATE\x20KEY-----"
+            rf"|(?:{_BREAK}*+(?:[A-Za-z-]++:[^\n\\]*+{_BREAK}++)*+{_BASE64})*+)")
 
 
 BASE_RULES = (
@@ -37,7 +50,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----", rest=KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=30),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=20),
@@ -246,9 +259,11 @@ class SecretScanner:
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self._rules = [(1 << number, rule, re.compile(rule.pattern.encode(), re.IGNORECASE * rule.ignore_case))
                        for number, rule in enumerate(rules)]
+        self._whole = {1 << number: re.compile((rule.pattern + rule.rest).encode(), re.IGNORECASE * rule.ignore_case)
+                       for number, rule in enumerate(rules) if rule.rest}
         self._automaton = Automaton(rules)
         if not self._automaton.resets[ord("\n")]:
-            raise ValueError("rules must not match line ends")
+            raise ValueError("patterns of rules must not match line ends")
 
     def spans(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         """For each text its ``(kind, start, end)``, in code points, by start and then by rule."""
@@ -281,6 +296,8 @@ class SecretScanner:
             points = None if text.isascii() else np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
             for start, bit, end in sorted(spans):
                 start, end = start - begin, end - begin
+                if bit in self._whole:
+                    end = self._whole[bit].match(text, start).end()
                 if points is not None:
                     start, end = int(points[start]) - 1, int(points[end - 1])
                 out[first + owner].append((self._rules[bit.bit_length() - 1][1].kind, start, end))

@@ -108,6 +108,19 @@ def test_secrets_match_the_rules_own_expressions():
             assert [span for span in spans if span[0] == rule.kind] == expected
 
 
+def test_private_keys_are_redacted_with_their_bodies(spark):
+    # Made-up keys: random letters between the lines that mark a key.
+    lines = ["".join(_random.choices("ABCDEFGHabcdefgh0123456789+/", k=n)) for n in (64, 64, 64, 18)]
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(lines) + "=="
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\r\n{fields}{body}\r\n{end}", f"{begin}\n{body}", f"{begin}\n{fields}{body}",
+            f"{begin}\n{body}\n{end}".replace("\n", "\\n"), f"{begin}\n{body}\n{end}".replace("\n", " "), begin]
+    texts = [f"é before {key}\nafter it, more." for key in keys] + [f"{keys[2]}\n{keys[0]}\nand so on."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, text string").orderBy("i")
+    got = [row[0] for row in frame.select(secret_scan.redact(F.col("text"))).collect()]
+    assert got == ["é before [REDACTED]\nafter it, more."] * len(keys) + ["[REDACTED]\n[REDACTED]\nand so on."]
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 32))
