@@ -6,6 +6,11 @@ there, the model escapes to the context one byte shorter, in which the bytes
 that were possible before are excluded.  The trie is trained first and then
 fixed, so documents are scored independently of each other.
 
+No task holds the whole trie.  It is cut into shards by the last bytes of the contexts,
+which all contexts that one byte may escape to have in common.  What a byte costs
+depends on it and its context only, so the common ones are priced once and travel
+to every task, and the others are priced where their shard is.
+
 A text is read as its lower-cased words with single spaces between them and one end.
 """
 
@@ -18,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +34,13 @@ from starhouse.session import stored
 ORDER = 5
 DISCOUNT = 0.5
 END = "\n"  # not part of any word
-# The trie keeps byte sequences, and the word table words, that make up at least this share of the
-# corpus.  There can be at most 2^20 of a length, however large the corpus is.
+# Byte sequences and words that make up at least this share of the corpus are common: every task holds
+# them.  There can be at most 2^20 of each, however large the corpus is.  The others are joined.
 LEAST_SHARE = 2.0 ** -20
+# Contexts with the same last bytes, so many, are in one shard; sequences of no more bytes are in all.
+SUFFIX = 3
+SHARD_BYTES = 1 << 25
+_TRAINING = 1 << 62
 SLICE_BYTES = 1 << 22
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
@@ -75,22 +85,26 @@ def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return different, np.bincount(at, counts, len(different)).astype(np.int64)
 
 
-def count_sequences(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """``sequence`` and ``n`` for all runs of ``order + 1`` bytes in the texts."""
+def count_sequences(docs: DataFrame, training: Column | None = None, order: int = ORDER) -> DataFrame:
+    """``sequence``, its count in all texts (``n``) and in training texts (``c``) for all runs of ``order + 1`` bytes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        texts = (b" ".join(split_words(text or ""))
-                 for batch in batches for text in batch.column(0).to_pylist())
-        for part in _slices(texts):
-            new, n = np.unique(_sequences(part, order)[0], return_counts=True)
-            codes, counts = _summed(np.r_[codes, new], np.r_[counts, n])
-            if len(codes) > SLICE_BYTES:  # pass on what there is, to hold no more than that
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["sequence", "n"])
-                codes, counts = codes[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["sequence", "n"])
-
-    return (docs.select("text").mapInArrow(count, "sequence bigint, n bigint")
-            .groupBy("sequence").agg(F.sum("n").alias("n")))
+        for batch in batches:
+            texts = list(zip(*(column.to_pylist() for column in batch.columns)))
+            for mark in (0, _TRAINING):
+                for part in _slices(b" ".join(split_words(text or "")) for text, learn in texts if bool(learn) == bool(mark)):
+                    new, n = np.unique(_sequences(part, order)[0], return_counts=True)
+                    codes, counts = _summed(np.r_[codes, new | mark], np.r_[counts, n])
+                    if len(codes) > SLICE_BYTES:  # pass on what there is, to hold no more than that
+                        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["marked", "n"])
+                        codes, counts = codes[:0], counts[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["marked", "n"])
+
+    marked = docs.select("text", (F.lit(True) if training is None else training).alias("training"))
+    learned = F.when(F.col("marked") >= _TRAINING, F.col("n")).otherwise(0)
+    return (marked.mapInArrow(count, "marked bigint, n bigint")
+            .groupBy(F.col("marked").bitwiseAND(_TRAINING - 1).alias("sequence"))
+            .agg(F.sum("n").alias("n"), F.sum(learned).alias("c")))
 
 
 class _Level(NamedTuple):
@@ -105,21 +119,25 @@ class _Level(NamedTuple):
     next_escape: np.ndarray  # and log probability of escaping from there as well
 
 
-def learn_trie(sequences: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> list[_Level]:
-    """The trie's levels from no context up to ``order`` bytes.
+def short_sequences(sequences: DataFrame, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """Training counts of all sequences of ``SUFFIX`` bytes; there are at most 2^24, however large the corpus is."""
+    own = F.col("sequence").bitwiseAND((1 << 8 * min(SUFFIX, order + 1)) - 1)
+    table = sequences.groupBy(own.alias("s")).agg(F.sum("c").alias("c")).where("c > 0").toArrow()
+    return table["s"].to_numpy(), table["c"].to_numpy()
+
 
-    Shorter sequences are summed from longer ones.  What is dropped as too rare adds to the escape's weight.
+def learn_trie(codes: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray], order: int = ORDER) -> list[_Level]:
+    """The levels from no context up to ``order`` bytes, of a whole trie or of a shard.
+
+    ``codes`` are different sequences of ``order + 1`` bytes, those of the whole corpus or of
+    a shard, and ``short`` the corpus's of ``SUFFIX`` bytes.  Shorter sequences are summed from longer ones.
     """
-    sequences = stored(sequences, "sequences")
-    total = sequences.agg(F.sum("n")).first()[0] or 0
-    least = max(1, total * least_share)
+    codes, counts = codes[counts > 0], counts[counts > 0]
     counted = []
     for length in range(order + 1):
-        own = F.col("sequence").bitwiseAND((1 << 8 * (length + 1)) - 1)
-        table = sequences.groupBy(own.alias("s")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        codes, counts = (table[name].to_numpy().astype(np.int64) for name in ("s", "n"))
-        by_code = np.argsort(codes)
-        counted.append((codes[by_code], counts[by_code].astype(float)))
+        own, n = short if length < SUFFIX else (codes, counts)
+        own, n = _summed(own & ((1 << 8 * (length + 1)) - 1), n)
+        counted.append((own, n.astype(float)))
     levels: list[_Level] = []
     below: tuple[np.ndarray, ...] | None = None
     for length, (codes, counts) in enumerate(counted):
@@ -128,8 +146,6 @@ def learn_trie(sequences: DataFrame, order: int = ORDER, least_share: float = LE
         # Every byte that followed gives half of one count to the escape.
         weights, escapes = counts - DISCOUNT, DISCOUNT * np.bincount(at, minlength=len(contexts))
         kept = np.bincount(at, weights, len(contexts))
-        full = np.full(len(contexts), float(total)) if not length else _look_up(*counted[length - 1], contexts)
-        weight = np.maximum(escapes, full - kept)  # with what was dropped as too rare
         if length:
             shorter = contexts & ((1 << 8 * (length - 1)) - 1)
             where = np.searchsorted(below[0], shorter)
@@ -142,10 +158,10 @@ def learn_trie(sequences: DataFrame, order: int = ORDER, least_share: float = LE
         with np.errstate(divide="ignore"):
             sure = next_total <= 0  # nothing is left there: go on to the next
             next_total = np.where(sure, 1.0, next_total)
-            levels.append(_Level(codes, np.log10(weights), np.log10(weights / (kept + weight)[at]), contexts,
-                                 np.log10(weight / (kept + weight)), np.log10(next_total),
+            levels.append(_Level(codes, np.log10(weights), np.log10(weights / (kept + escapes)[at]), contexts,
+                                 np.log10(escapes / (kept + escapes)), np.log10(next_total),
                                  np.where(sure, 0.0, np.log10(next_weight / next_total))))
-        below = (contexts, kept, weight)
+        below = (contexts, kept, escapes)
     return levels
 
 
@@ -165,9 +181,10 @@ class PartialMatcher:
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each text with its end."""
         codes, lengths = _sequences(texts, self._order)
-        return np.add.reduceat(self._costs(codes), np.cumsum(lengths) - lengths)
+        return np.add.reduceat(self.costs(codes), np.cumsum(lengths) - lengths)
 
-    def _costs(self, codes: np.ndarray) -> np.ndarray:
+    def costs(self, codes: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each sequence after the others."""
         out = np.zeros(len(codes))
         fresh, escaped = np.arange(len(codes)), np.zeros(0, dtype=np.int64)
         total = escape = np.zeros(0)
@@ -198,6 +215,32 @@ class PartialMatcher:
         return out
 
 
+def _shard(sequence, shards: int):
+    """The shard of a sequence, by the last bytes of its context; for arrays and columns."""
+    if isinstance(sequence, Column):
+        suffix = F.shiftright(sequence, 8).bitwiseAND((1 << 8 * SUFFIX) - 1)
+        return F.shiftright(suffix * F.lit(0x9E3779B1), 16) % shards
+    return (((sequence >> 8) & ((1 << 8 * SUFFIX) - 1)) * 0x9E3779B1 >> 16) % shards
+
+
+def _by_shard(shards: int):
+    """Pack the sequences that rows ask for, those of each shard together."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = [np.frombuffer(own, np.int64) for own in batch.column(1).to_pylist()]
+            rows = np.repeat(batch.column(0).to_numpy(), [len(own) for own in asked])
+            codes = np.concatenate([*asked, np.zeros(0, dtype=np.int64)])
+            shard = _shard(codes, shards)
+            order = np.argsort(shard, kind="stable")
+            rows, codes, shard = rows[order], codes[order], shard[order]
+            edges = np.r_[np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)].tolist()
+            packed = [zstandard.compress(np.r_[rows[a:b], codes[a:b]].tobytes(), 1) for a, b in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]], pa.int64()), pa.array(packed, pa.binary())],
+                                             names=["shard", "packed"])
+
+    return pack
+
+
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
     """``word``, its count in all texts (``n``) and in training texts (``c``); ends count as words."""
     every = docs.select(training.cast("long").alias("t"), F.explode(
@@ -212,8 +255,8 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
     single words with one added to each count, ``score`` that under the trie.  NULL
     texts are empty: they have their end only.  Input columns named like a result are replaced.
 
-    Common words meet their counts in a table that every task holds; rare ones, none of
-    which has more than a small share of all rows, are joined.
+    Common words and byte sequences meet their counts in tables that every task holds; rare ones, none
+    of which has more than a small share of all rows, are joined.
     """
     spark = docs.sparkSession
     counts = stored(count_words(docs, training), "words")
@@ -221,13 +264,34 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
     everything, tokens, different = (value or 0 for value in size)
     common = {row["word"]: row["c"] for row in
               counts.where(F.col("n") >= everything * least_share).select("word", "c").collect()}
-    levels = learn_trie(count_sequences(docs.where(training), order), order, least_share)
-    shared = spark.sparkContext.broadcast((levels, common))
-
-    @F.pandas_udf("n_tokens long, known long, logs double, score double, rare array<string>")
+    sequences = stored(count_sequences(docs, training, order), "sequences")
+    size = sequences.agg(F.sum("n")).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
+    sharded = sequences.withColumn("shard", _shard(F.col("sequence"), shards))
+    short = spark.sparkContext.broadcast(short_sequences(sequences, order))
+
+    def matcher(rows: pd.DataFrame) -> PartialMatcher:
+        return PartialMatcher(learn_trie(rows["sequence"].to_numpy(), rows["c"].to_numpy(), short.value, order))
+
+    def price_common(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = rows["sequence"].to_numpy()[rows["n"].to_numpy() >= size * least_share]
+        return pd.DataFrame({"sequence": codes, "cost": matcher(rows).costs(codes)})
+
+    def price_rare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(zstandard.decompress(own), np.int64).reshape(2, -1) for own in asked["packed"]]
+        owners, codes = np.concatenate([*parts, np.zeros((2, 0), dtype=np.int64)], axis=1)
+        different, at = np.unique(codes, return_inverse=True)
+        owners, owner = np.unique(owners, return_inverse=True)
+        costs = matcher(rows).costs(different)[at] if len(codes) else np.zeros(0)
+        return pd.DataFrame({"_row": owners, "cost": np.bincount(owner, costs, len(owners))})
+
+    priced = sharded.groupBy("shard").applyInPandas(price_common, "sequence bigint, cost double").toArrow()
+    shared = spark.sparkContext.broadcast((priced["sequence"].to_numpy(), priced["cost"].to_numpy(), common))
+
+    @F.pandas_udf("n_tokens long, known long, logs double, score double, rare array<string>, asked binary")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        levels, common = shared.value
-        matcher = PartialMatcher(levels)
+        known_codes, costs, common = shared.value
+        index, costs = HashIndex(known_codes), np.append(costs, 0.0)  # the last is for those not found
         logs = {word.encode(): float(np.log10(c + 1)) for word, c in common.items()}
         for texts in batches:
             rows, coded = [], []
@@ -238,9 +302,16 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
                 found = [logs[word] for word in own if word in logs]
                 known = len(found) if 0.0 not in found else sum(x > 0 for x in found)
                 rows.append((len(own), known, sum(found), [word.decode() for word in own if word not in logs]))
-            scores = np.concatenate([matcher.scores(part) for part in _slices(iter(coded))] or [np.zeros(0)])
+            scores, asked = [], []
+            for part in _slices(iter(coded)):
+                codes, lengths = _sequences(part, order)
+                at, starts = index(codes), np.cumsum(lengths) - lengths
+                scores += np.add.reduceat(costs[at], starts).tolist()
+                ends = np.cumsum(np.add.reduceat((at < 0).astype(np.int64), starts))
+                asked += [own.tobytes() for own in np.split(codes[at < 0], ends[:-1])]
             frame = pd.DataFrame(rows, columns=["n_tokens", "known", "logs", "rare"])
-            frame.insert(3, "score", scores)
+            frame["score"], frame["asked"] = scores, asked
+            frame = frame[["n_tokens", "known", "logs", "score", "rare", "asked"]]
             yield frame
 
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -249,13 +320,17 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
     rare = (read_once.select("_row", F.explode("_read.rare").alias("word")).join(counts.select("word", "c"), "word")
             .groupBy("_row").agg(F.sum(F.log10(F.col("c") + 1)).alias("_logs"),
                                  F.sum((F.col("c") > 0).cast("long")).alias("_known")))
+    asked = read_once.select("_row", "_read.asked").mapInArrow(_by_shard(shards), "shard bigint, packed binary")
+    costs = (sharded.groupBy("shard").cogroup(asked.groupBy("shard")).applyInPandas(price_rare, "_row bigint, cost double")
+             .groupBy("_row").agg(F.sum("cost").alias("_cost")))
     n = F.col("_read.n_tokens")
     # Ones are added for all different words and for one unknown.
     base = F.col("_read.logs") + F.coalesce("_logs", F.lit(0.0)) - n * F.log10(F.lit(float(tokens + different + 1)))
-    return (read_once.join(rare, "_row", "left")
+    return (read_once.join(rare, "_row", "left").join(costs, "_row", "left")
             .withColumns({"n_tokens": n, "n_known": F.col("_read.known") + F.coalesce("_known", F.lit(0)),
-                          "train_tokens": F.lit(tokens).cast("long"), "base_score": base, "score": F.col("_read.score")})
-            .drop("_row", "_read", "_logs", "_known"))
+                          "train_tokens": F.lit(tokens).cast("long"), "base_score": base,
+                          "score": F.col("_read.score") + F.coalesce("_cost", F.lit(0.0))})
+            .drop("_row", "_read", "_logs", "_known", "_cost"))
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

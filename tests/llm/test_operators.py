@@ -182,11 +182,24 @@ def test_base_score_and_a_trie_that_sums_to_one(spark, odd, empty):
     total = sum(counts.values())
     expected = sorted(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws) for ws in own.values())
     assert sorted(row["base_score"] for row in rows) == pytest.approx(expected)
-    levels = language_model.learn_trie(language_model.count_sequences(odd))
-    matcher = language_model.PartialMatcher(levels)
+    table = language_model.count_sequences(odd).toArrow()
+    counted = table["sequence"].to_numpy(), table["c"].to_numpy()
+    matcher = language_model.PartialMatcher(language_model.learn_trie(*counted, counted))
     for context in (b"\n\n\n\n\n", b"the c", b"zzzzz", b"ver1 ", b"\xff\xff\xffon"):
         codes = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10 ** matcher._costs(codes)).sum() == pytest.approx(1, abs=1e-6)
+        assert (10 ** matcher.costs(codes)).sum() == pytest.approx(1, abs=1e-6)
+
+
+@pytest.mark.parametrize("least_share", [0.0, 0.001, 1.0])
+def test_rare_sequences_count_like_common_ones(spark, odd, monkeypatch, least_share):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 20_000)
+    train = F.coalesce(F.col("doc_id") != 7, F.lit(True))
+    table = language_model.count_sequences(odd.where(train)).toArrow()
+    counted = table["sequence"].to_numpy(), table["c"].to_numpy()
+    whole = language_model.PartialMatcher(language_model.learn_trie(*counted, counted))
+    expected = whole.scores([b" ".join(language_model.split_words(row[1] or "")) for row in ODD])
+    rows = language_model.score(odd, train, least_share=least_share).collect()
+    assert sorted(row["score"] for row in rows) == pytest.approx(sorted(expected))
 
 
 def test_language_by_dictionary(spark, odd, empty):
