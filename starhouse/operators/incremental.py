@@ -1,30 +1,12 @@
-"""Incremental loads: date windows, high-water marks and key-merges into
-date-partitioned Parquet tables.
-
-Plain Parquet has no ``MERGE``.  A merge by key therefore rewrites whole
-partitions: those receiving batch rows and those now holding the batch's keys
-(a key can move to another day).  Merged rows are staged first, because a job
-cannot overwrite the files it reads, then written back with dynamic partition
-overwrite, which replaces only the partitions present in the output.
-Partitions left with no rows are overwritten empty.
-
-Parquet has no atomic commit across partitions, so the staged rows are kept in a
-journal beside the table until all partitions are replaced.  The next run first
-finishes what a stopped one had staged, and only then looks at the table.
-"""
+"""Which rows an incremental load takes: a date window, or everything since the last loaded day."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
-from starhouse.operators.cleaning import dedup_latest
-from starhouse.session import remove_own_dir
+from starhouse.tables import StoredTable
 
 DEFAULT_MARK = "1900-01-01"
 
@@ -35,16 +17,12 @@ def date_window(df: DataFrame, ts: str, start: str, end: str) -> DataFrame:
     return df.where((d >= F.lit(start).cast(DateType())) & (d < F.lit(end).cast(DateType())))
 
 
-def high_water_mark(target: DataFrame | None, date_col: str, default: str = DEFAULT_MARK):
-    """The latest date in the target, or ``default`` for a missing/empty one.
+def high_water_mark(table: StoredTable, default: str = DEFAULT_MARK) -> Column:
+    """The latest day that a day-partitioned table holds, or ``default`` for a missing or empty one.
 
-    Read before anything is written, so a run sees the target as it was.
+    It is read off the table's version, without touching its data.
     """
-    if target is None:
-        return F.lit(default).cast(DateType())
-    row = target.agg(F.max(F.to_date(F.col(date_col))).alias("m")).first()
-    value = row["m"] if row is not None else None
-    return F.lit(str(value) if value is not None else default).cast(DateType())
+    return F.lit(table.newest_partition() or default).cast(DateType())
 
 
 def since_high_water(df: DataFrame, ts: str, mark: Column) -> DataFrame:
@@ -67,133 +45,4 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         raise
 
 
-def read_like(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a written table back with the schema and column order of ``like``
-    (partition columns come back typed as declared, not inferred)."""
-    return spark.read.schema(like.schema).parquet(path).select(like.columns)
-
-
-def _clustered(df: DataFrame, partition_col: str, cluster_cols: Sequence[str]) -> DataFrame:
-    """Range-partition on (day, cluster columns) so a busy day spreads over many
-    tasks and files, each sorted so Parquet min/max statistics skip row groups.
-
-    The task count is fixed at ``spark.sql.shuffle.partitions`` (sized for the
-    cluster): left to adaptive coalescing, small data would collapse into one
-    writer task that creates every day's file in turn.
-    """
-    cols = [partition_col, *cluster_cols]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_cols: Sequence[str] = (),
-                      mode: str = "overwrite") -> None:
-    """Write a date-partitioned, clustered table (static overwrite replaces all)."""
-    (_clustered(df, partition_col, cluster_cols).write.mode(mode)
-     .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path))
-
-
-def _partition_filter(col: str, values: list) -> Column:
-    non_null = [v for v in values if v is not None]
-    cond = F.col(col).isin(non_null) if non_null else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
-def _partition_dir(path: str, col: str, value) -> str:
-    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    return f"{path}/{col}={text}"
-
-
-def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str,
-                       partitions: list, cluster_cols: Sequence[str] = ()) -> list:
-    """Replace exactly ``partitions`` of the table at ``path`` with ``rows``.
-
-    ``rows`` may be computed from the table itself: it is staged first.
-    Listed partitions that receive no rows are overwritten empty.  Returns
-    the partitions left empty.
-    """
-    entry = f"{_journal(path)}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(partition_col).parquet(f"{entry}/rows")
-    staged = spark.read.schema(rows.schema).parquet(f"{entry}/rows")
-    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [v for v in partitions if v not in present]
-    dirs = [_partition_dir(path, partition_col, value) for value in emptied]
-    spark.createDataFrame([(entry, rows.schema.json(), partition_col, list(cluster_cols), dirs)],
-                          READY).coalesce(1).write.parquet(f"{entry}/ready")
-    _replace(spark, path, entry, rows.schema, partition_col, cluster_cols, dirs)
-    remove_own_dir(spark, f"{entry}/rows")
-    return emptied
-
-
-READY = "entry string, schema string, partition_col string, cluster_cols array<string>, emptied array<string>"
-
-
-def _journal(path: str) -> str:
-    return f"{path.rstrip('/')}.journal"
-
-
-def _replace(spark: SparkSession, path: str, entry: str, schema: StructType, partition_col: str,
-             cluster_cols: Sequence[str], emptied: Sequence[str]) -> None:
-    """Put an entry's staged rows in place and mark it done; doing so again changes nothing."""
-    staged = spark.read.schema(schema).parquet(f"{entry}/rows").select(schema.names)
-    (_clustered(staged, partition_col, cluster_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    empty = spark.createDataFrame([], staged.drop(partition_col).schema)
-    for folder in emptied:
-        empty.write.mode("overwrite").parquet(folder)
-    spark.createDataFrame([(entry,)], "entry string").coalesce(1).write.mode("overwrite").parquet(f"{entry}/done")
-
-
-def finish_stopped_runs(spark: SparkSession, path: str) -> int:
-    """Complete the replacements that a stopped run had staged for the table at ``path``; returns how many."""
-    ready = read_table(spark, f"{_journal(path)}/*/ready", StructType.fromDDL(READY))
-    if ready is None:
-        return 0
-    done = read_table(spark, f"{_journal(path)}/*/done", StructType.fromDDL("entry string"))
-    left = (ready if done is None else ready.join(done, "entry", "left_anti")).collect()
-    for row in left:
-        _replace(spark, path, row["entry"], StructType.fromJson(json.loads(row["schema"])), row["partition_col"],
-                 row["cluster_cols"], row["emptied"])
-    return len(left)
-
-
-def merge_into_partitioned(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                           partition_col: str, cluster_cols: Sequence[str] = (),
-                           order_by: Sequence[str] | None = None, tie_breakers: Sequence[str] = ()) -> dict:
-    """Upsert ``batch`` into the partitioned table at ``path`` by ``keys``.
-
-    By default batch rows replace target rows with the same key wherever
-    they sit.  With ``order_by``, a stored row and an incoming row of the
-    same key compete instead and the greatest (by ``order_by`` then
-    ``tie_breakers``, NULL lowest) stays, so arrival order does not matter.
-    Other batch rows are inserted; nothing else is deleted.  Only partitions
-    receiving rows or holding the batch's keys are rewritten.
-    """
-    keys = list(keys)
-    finish_stopped_runs(spark, path)
-    target = read_table(spark, path, batch.schema)
-    if target is None:
-        first = batch if order_by is None else dedup_latest(batch, keys, order_by, tie_breakers)
-        write_partitioned(first, path, partition_col, cluster_cols)
-        return {"created": True, "rewritten": None}
-    batch_keys = batch.select(*keys).distinct()
-    moved_from = target.join(batch_keys, keys, "left_semi").select(partition_col)
-    touched = [r[0] for r in batch.select(partition_col).union(moved_from).distinct().collect()]
-    if not touched:
-        return {"created": False, "rewritten": [], "emptied": []}
-    in_touched = target.where(_partition_filter(partition_col, touched))
-    if order_by is None:
-        kept = in_touched.join(batch_keys, keys, "left_anti")
-        merged = kept.unionByName(batch.select(target.columns))
-    else:
-        others = in_touched.join(batch_keys, keys, "left_anti")
-        competing = target.join(batch_keys, keys, "left_semi").unionByName(batch.select(target.columns))
-        merged = others.unionByName(dedup_latest(competing, keys, order_by, tie_breakers))
-    emptied = rewrite_partitions(spark, path, merged, partition_col, touched, cluster_cols)
-    return {"created": False, "rewritten": sorted(touched, key=lambda v: (v is None, str(v))), "emptied": emptied}
-
-
-__all__ = ["date_window", "high_water_mark", "since_high_water", "read_table", "write_partitioned",
-           "merge_into_partitioned", "finish_stopped_runs", "read_like", "rewrite_partitions"]
+__all__ = ["date_window", "high_water_mark", "since_high_water", "read_table"]

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from starhouse.operators.incremental import (finish_stopped_runs, high_water_mark, merge_into_partitioned, read_like,
-                                             read_table)
+from starhouse.operators.incremental import high_water_mark
 from starhouse.operators.temporal import date_spine
-from starhouse.plans.pipeline import CLUSTER_COLUMNS, FACT_LAYOUT
+from starhouse.plans.pipeline import fact_table
 from starhouse.plans.warehouse import Warehouse
 
 
@@ -22,20 +20,16 @@ def run_window(spark: SparkSession, wh: Warehouse, name: str, path: str, start:
     Rerunning the same window changes nothing; a stopped run is repaired by
     running it again.
     """
-    key, date_col = FACT_LAYOUT[name]
-    batch = getattr(wh, name)(window=(start, end))
-    merge_into_partitioned(spark, path, batch, [key], date_col, CLUSTER_COLUMNS)
-    return read_like(spark, path, batch)
+    table = fact_table(spark, name, path)
+    table.merge(getattr(wh, name)(window=(start, end)))
+    return table.read()
 
 
 def run_from_high_water(spark: SparkSession, wh: Warehouse, name: str, path: str) -> DataFrame:
     """Build the batch from the target's latest date (redoing that day) and merge it."""
-    key, date_col = FACT_LAYOUT[name]
-    finish_stopped_runs(spark, path)  # else the mark of a half-written table would skip days
-    mark = high_water_mark(read_table(spark, path), date_col)
-    batch = getattr(wh, name)(mark=mark)
-    merge_into_partitioned(spark, path, batch, [key], date_col, CLUSTER_COLUMNS)
-    return read_like(spark, path, batch)
+    table = fact_table(spark, name, path)
+    table.merge(getattr(wh, name)(mark=high_water_mark(table)))
+    return table.read()
 
 
 def month_windows(spark: SparkSession, first_month: str, last_month: str) -> list[tuple[str, str]]:
@@ -60,7 +54,7 @@ def replay_monthly_windows(spark: SparkSession, wh: Warehouse, path: str, first_
     """
     windows = month_windows(spark, first_month, last_month)
     if not windows:
-        return spark.read.parquet(path) if read_table(spark, path) is not None else None
+        return fact_table(spark, name, path).read()
     for (_, end), (start, _) in zip(windows, windows[1:]):
         if end != start:
             raise ValueError("monthly windows must be contiguous")

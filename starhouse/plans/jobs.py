@@ -15,7 +15,6 @@ from starhouse.operators.cleaning import conform
 from starhouse.plans import checks, pipeline, reports
 from starhouse.plans.silver import SILVER_SPECS
 from starhouse.plans.warehouse import CUSTOMER_TRACKED, DEFAULT_AS_OF, Warehouse
-from starhouse.operators.incremental import read_like, write_partitioned
 from starhouse.session import fresh_dir
 from starhouse.sources.bronze import BronzeSource
 
@@ -98,17 +97,14 @@ def fact_currency_rate(spark, root): return warehouse(spark, root).fact_currency
 
 def fact_rental(spark, root):
     """Full build, written partitioned by rental date and clustered by customer and film."""
-    path = fresh_dir(spark, "fact_rental")
-    fact = warehouse(spark, root).fact_rental()
-    write_partitioned(fact, path, "rental_date", pipeline.CLUSTER_COLUMNS)
-    return read_like(spark, path, fact)
+    return pipeline.fact_table(spark, "fact_rental", fresh_dir(spark, "fact_rental")).replace(
+        warehouse(spark, root).fact_rental())
 
 
 def fact_payment(spark, root):
-    path = fresh_dir(spark, "fact_payment")
-    fact = warehouse(spark, root).fact_payment()
-    write_partitioned(fact, path, "payment_date", pipeline.CLUSTER_COLUMNS)
-    return read_like(spark, path, fact)
+    """Full build, written partitioned by payment date and clustered by customer and film."""
+    return pipeline.fact_table(spark, "fact_payment", fresh_dir(spark, "fact_payment")).replace(
+        warehouse(spark, root).fact_payment())
 
 
 def payment_rollup_by_rental(spark, root): return warehouse(spark, root).payment_rollup_by_rental()

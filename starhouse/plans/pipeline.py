@@ -10,6 +10,9 @@ Tables are written under one warehouse folder:
   clustered by customer and film, merged by key from the high-water mark.
 * ``quality/as_of=<ts>``: the check results of the run.
 
+All but the last are versioned (see ``starhouse.tables``): a run that stops leaves
+every table as it was before or after its step.
+
 Re-running with the same clock changes nothing: silver, history and
 dimensions are deterministic rewrites, and fact merges redo the last day.
 """
@@ -19,15 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.incremental import (
-    high_water_mark, merge_into_partitioned, read_like, read_table, write_partitioned,
-)
+from starhouse.operators.incremental import high_water_mark
 from starhouse.operators.temporal import close_intervals
 from starhouse.operators.cleaning import dedup_latest
 from starhouse.plans.checks import quality_report
 from starhouse.plans.silver import LANDED_MODELS
 from starhouse.plans.warehouse import CUSTOMER_TRACKED, STAFF_TRACKED, Warehouse
-from starhouse.session import remove_own_dir
+from starhouse.tables import StoredTable
 
 GOLD_TABLES = ["dim_date", "dim_currency", "dim_customer", "dim_staff", "bridge_film_actor",
                "fact_currency_rate", "fact_rental", "fact_payment"]
@@ -40,8 +41,13 @@ CLUSTER_COLUMNS = ["customer_id", "film_id"]
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Rewrite a whole table and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return StoredTable(df.sparkSession, path).replace(df)
+
+
+def fact_table(spark: SparkSession, name: str, path: str) -> StoredTable:
+    """The stored fact ``name``: a partition for each day, clustered by customer and film, merged by its id."""
+    key, date_col = FACT_LAYOUT[name]
+    return StoredTable(spark, path, date_col, CLUSTER_COLUMNS, [key])
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
@@ -68,32 +74,24 @@ def extend_history(spark: SparkSession, path: str, versions: DataFrame, key: str
     rerun with the same source is a no-op and a late version splits the
     interval it falls into.
     """
-    stored = read_table(spark, path)
+    table = StoredTable(spark, path)
+    held = table.read()
     cols = [c for c in versions.columns if c not in ("valid_from", "valid_to")]
     rows = versions.select(cols)
-    if stored is not None:
-        rows = stored.select(cols).unionByName(rows)
+    if held is not None:
+        rows = held.select(cols).unionByName(rows)
     one = dedup_latest(rows, [key, "last_update"], [], tie_breakers)
-    merged = close_intervals(one, [key], "last_update")
-    staging = path + ".next"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    remove_own_dir(spark, staging)
-    return spark.read.parquet(path)
+    return table.replace(close_intervals(one, [key], "last_update"))
 
 
 def publish_fact(spark: SparkSession, wh: Warehouse, name: str, path: str) -> DataFrame:
-    """First run: full build.  Later runs: merge the batch from the high-water mark."""
-    key, date_col = FACT_LAYOUT[name]
-    builder = getattr(wh, name)
-    like = builder()
-    target = read_table(spark, path, like.schema)
-    if target is None:
-        write_partitioned(like, path, date_col, CLUSTER_COLUMNS)
-    else:
-        mark = high_water_mark(target, date_col)
-        merge_into_partitioned(spark, path, builder(mark=mark), [key], date_col, CLUSTER_COLUMNS)
-    return read_like(spark, path, like)
+    """First run: full build.  Later runs: merge the batch from the latest stored day, which is done again."""
+    table = fact_table(spark, name, path)
+    build = getattr(wh, name)
+    if table.version() is None:
+        return table.replace(build())
+    table.merge(build(mark=high_water_mark(table)))
+    return table.read()
 
 
 def run_daily(spark: SparkSession, wh: Warehouse, root: str) -> dict:

@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Tables have a folder for each day; a task for each folder takes longer than listing them in a few tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

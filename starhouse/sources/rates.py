@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
+from starhouse.tables import StoredTable
+
 # Rates as stored in the source rate table.
 SOURCE_RATE = DecimalType(12, 4)
 SERIES_SCHEMA = "rates map<string, map<string, decimal(38,9)>>"
@@ -104,14 +106,6 @@ def upsert_rates(target: DataFrame, batch: DataFrame, as_of: str, keys=("rate_da
         F.when(in_target, F.col("t.loaded_at")).otherwise(stamp).alias("loaded_at"))
 
 
-def upsert_rate_table(spark: SparkSession, path: str, batch: DataFrame, as_of: str, staging: str) -> DataFrame:
-    """Apply :func:`upsert_rates` to the stored rate table at ``path``.
-
-    The merged table is written to ``staging`` first (a job cannot overwrite
-    what it reads), then copied over the table.
-    """
-    target = spark.read.parquet(path)
-    merged = upsert_rates(target, batch, as_of)
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def upsert_rate_table(table: StoredTable, batch: DataFrame, as_of: str) -> DataFrame:
+    """Apply :func:`upsert_rates` to the stored rate table and return it; a stop leaves the old rates in force."""
+    return table.replace(upsert_rates(table.read(), batch, as_of))

@@ -4,9 +4,9 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from starhouse.operators.incremental import merge_into_partitioned, read_like
 from starhouse.plans import jobs
 from starhouse.plans.incremental_runs import run_window
+from starhouse.plans.pipeline import fact_table
 from starhouse.sources import landing
 
 
@@ -39,29 +39,6 @@ def test_backfill_rejects_other_tables(spark, scratch):
     raise AssertionError("film must not be backfilled")
 
 
-def test_moved_key_lands_once_and_day_empties(spark, scratch):
-    path = f"{scratch}/fact"
-    first = spark.createDataFrame([(1, datetime.date(2005, 1, 1), 10)], "id long, day date, v long")
-    merge_into_partitioned(spark, path, first, ["id"], "day")
-    moved = spark.createDataFrame([(1, datetime.date(2005, 1, 2), 11)], "id long, day date, v long")
-    result = merge_into_partitioned(spark, path, moved, ["id"], "day")
-    again = merge_into_partitioned(spark, path, moved, ["id"], "day")
-    got = read_like(spark, path, moved).collect()
-    assert [(r.id, str(r.day), r.v) for r in got] == [(1, "2005-01-02", 11)]
-    assert result["emptied"] == [datetime.date(2005, 1, 1)] and again["emptied"] == []
-
-
-def test_latest_wins_merge_ignores_arrival_order(spark, scratch):
-    rows = [(1, datetime.date(2005, 1, 2), ts("2005-01-02 00:00:00")), (1, datetime.date(2005, 1, 1), ts("2005-01-01 00:00:00"))]
-    for order, name in [(rows, "a"), (rows[::-1], "b")]:
-        path = f"{scratch}/{name}"
-        for r in order:
-            df = spark.createDataFrame([r], "id long, day date, at timestamp_ntz")
-            merge_into_partitioned(spark, path, df, ["id"], "day", order_by=["at"])
-        got = spark.read.schema("id long, at timestamp_ntz, day date").parquet(path).collect()
-        assert [(r.id, r.at) for r in got] == [(1, ts("2005-01-02 00:00:00"))]
-
-
 def test_window_rerun_changes_nothing_and_replay_equals_full_build(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     wh = jobs.warehouse(spark, root)
@@ -69,9 +46,9 @@ def test_window_rerun_changes_nothing_and_replay_equals_full_build(spark, data_d
     path = f"{scratch}/replay"
     for start, end in [("2005-05-01", "2005-06-01"), ("2005-06-01", "2005-07-01"), ("2005-07-01", "2005-08-01")]:
         run_window(spark, wh, "fact_payment", path, start, end)
-    once = sorted(map(tuple, read_like(spark, path, full).collect()), key=str)
+    once = sorted(map(tuple, fact_table(spark, "fact_payment", path).read().collect()), key=str)
     run_window(spark, wh, "fact_payment", path, "2005-06-01", "2005-07-01")
-    twice = sorted(map(tuple, read_like(spark, path, full).collect()), key=str)
+    twice = sorted(map(tuple, fact_table(spark, "fact_payment", path).read().collect()), key=str)
     expected = sorted(map(tuple, full.where(F.col("payment_date") >= F.lit("2005-05-01").cast("date")).collect()),
                       key=str)
     assert once == twice == expected

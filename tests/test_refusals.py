@@ -1,4 +1,4 @@
-"""Stopped merges are finished by the next run; bad extracts are refused; large amounts convert exactly."""
+"""Bad extracts are refused; large amounts convert exactly."""
 
 from decimal import Decimal
 
@@ -7,40 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starhouse.functions.values import convert_amount
-from starhouse.operators import incremental
 from starhouse.sources import landing
 from starhouse.sources.bronze import conform_to_schema
 
-ROWS = "id long, v string, day date"
-
-
-def _frame(spark, rows):
-    return spark.createDataFrame(rows, "id long, v string, day string").withColumn("day", F.col("day").cast("date"))
-
-
-@pytest.mark.parametrize("written_before_stop", [False, True])
-def test_next_run_finishes_a_stopped_merge(spark, scratch, monkeypatch, written_before_stop):
-    path = f"{scratch}/table"
-    incremental.merge_into_partitioned(spark, path, _frame(spark, [(1, "a", "2024-01-01"), (2, "a", "2024-01-02")]), ["id"], "day")
-    replace = incremental._replace
-
-    def stops(spark, path, entry, *rest):
-        if written_before_stop:
-            replace(spark, path, entry, *rest)
-            incremental.remove_own_dir(spark, f"{entry}/done")
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(incremental, "_replace", stops)
-    with pytest.raises(RuntimeError, match="stopped"):
-        incremental.merge_into_partitioned(spark, path, _frame(spark, [(1, "b", "2024-01-03"), (3, "b", "2024-01-05")]), ["id"], "day")
-    monkeypatch.setattr(incremental, "_replace", replace)
-    assert incremental.finish_stopped_runs(spark, path) == 1
-    assert incremental.finish_stopped_runs(spark, path) == 0
-    rows = spark.read.schema(ROWS).parquet(path).orderBy("id").collect()
-    assert [(r["id"], r["v"], str(r["day"])) for r in rows] == [
-        (1, "b", "2024-01-03"), (2, "a", "2024-01-02"), (3, "b", "2024-01-05")]
-
-
 def test_missing_columns_and_fractional_ids_are_refused(spark):
     schema = StructType.fromDDL("id long, name string, at date")
     with pytest.raises(ValueError, match="name, at"):
