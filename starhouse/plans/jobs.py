@@ -146,6 +146,10 @@ def rate_gap_months(spark, root): return reports.rate_gap_months(warehouse(spark
 def duplicate_customers_by_email(spark, root): return reports.duplicate_customers_by_email(warehouse(spark, root))
 def monthly_revenue_usd_idr(spark, root): return reports.monthly_revenue_usd_idr(warehouse(spark, root))
 def revenue_by_actor(spark, root): return reports.revenue_by_actor(warehouse(spark, root))
+def payment_rate_lookup_by_day(spark, root): return reports.payment_rate_lookup_by_day(warehouse(spark, root))
+def revenue_cube(spark, root): return reports.revenue_cube(warehouse(spark, root))
+def customer_retention_cohorts(spark, root): return reports.customer_retention_cohorts(warehouse(spark, root))
+def revenue_by_home_store_then_and_now(spark, root): return reports.revenue_by_home_store_then_and_now(warehouse(spark, root))
 def revenue_by_store_month(spark, root): return reports.revenue_by_store_month(warehouse(spark, root))
 
 
@@ -282,6 +286,12 @@ def return_days_model(spark, root):
     return predict_return_days(warehouse(spark, root))
 
 
+def film_recommendations(spark, root):
+    """Ten films for every customer, learned from their and others' rentals before 2025."""
+    from starhouse.plans.recommend import recommend_films
+    return recommend_films(reports.known_rentals(warehouse(spark, root)), "2025-01-01")
+
+
 def rental_demand_forecast(spark, root):
     from starhouse.plans.learning import rental_demand_forecast as forecast
     return forecast(warehouse(spark, root))

@@ -18,7 +18,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Models that other SQL may reference, in an order where each only uses earlier ones.
 MODEL_ORDER = [
     "stg_payment", "stg_rental", "stg_customer", "stg_address", "stg_city", "stg_country", "stg_film",
-    "stg_film_actor", "stg_film_category", "stg_inventory", "stg_staff", "stg_exchange_rate",
+    "stg_film_actor", "stg_film_category", "stg_inventory", "stg_staff", "stg_exchange_rate", "stg_store",
+    "stg_category", "stg_language", "stg_actor",
     "fact_currency_rate", "snapshot_customer_history", "snapshot_staff_history", "dim_customer", "dim_staff",
     "payment_rollup_by_rental", "film_primary_category", "bridge_film_actor", "fact_rental", "fact_payment",
 ]
@@ -48,6 +49,8 @@ def oracle_sql(name: str) -> str:
         needed.add(m)
         frontier |= _references(_text(m)) - needed - {m}
     ctes = [f"{m} AS (\n{_text(m)}\n)" for m in MODEL_ORDER if m in needed]
+    if body.startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n)"
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import DateType, TimestampNTZType
 from starhouse.functions.dates import (date_key, date_names, date_parts, days_between, hours_between, month_start,
                                        whole_days_between)
 from starhouse.functions.values import MONEY, convert_amount
-from starhouse.operators.modeling import allocate_measure
-from starhouse.operators.temporal import point_in_time_join, range_join
+from starhouse.operators.modeling import allocate_measure, lookup
+from starhouse.operators.temporal import effective_intervals, point_in_time_join, range_join
 from starhouse.plans.warehouse import Warehouse
 
 # Instant at which open rentals are counted, by default.
@@ -272,3 +272,75 @@ def duplicate_customers_by_email(wh: Warehouse) -> DataFrame:
 
 def payment_rollup_by_rental(wh: Warehouse) -> DataFrame:
     return wh.payment_rollup_by_rental()
+
+
+def payment_rate_lookup_by_day(wh: Warehouse) -> DataFrame:
+    """The rupiah rate period of every date with payments; payments are counted by date before the join."""
+    days = (wh.silver("stg_payment").where(F.col("payment_date").isNotNull())
+            .groupBy(F.to_date("payment_date").alias("payment_date")).agg(F.count(F.lit(1)).alias("payment_count")))
+    period = ["currency_rate_sk", "rate_date", "effective_start_date", "effective_end_date", "rate_value"]
+    return range_join(days, wh.conversion_periods(), "payment_date", {c: c for c in period})
+
+
+CUBE_LABELS = ["year", "store_country", "category_name", "language_name"]
+
+
+def revenue_cube(wh: Warehouse) -> DataFrame:
+    """Payments, paying customers and revenue by year, store country, film category and language, with every subtotal.
+
+    Payments are added up by film, store and customer, and then by label and
+    customer, before the 16 levels are formed, so no payment is multiplied by 16.
+    """
+    paid = (payments_with_copy(wh).where(F.col("payment_date").isNotNull())
+            .groupBy(F.year("payment_date").cast("bigint").alias("year"), "film_id", "store_id", "customer_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("usd")))
+    stores = wh.silver("stg_store")
+    for model, key, column in (("stg_address", "address_id", "city_id"), ("stg_city", "city_id", "country_id"),
+                               ("stg_country", "country_id", "country")):
+        stores = lookup(stores, wh.silver(model), key, key, {column: column})
+    films = lookup(wh.silver("stg_film"), wh.silver("stg_language"), "language_id", "language_id",
+                   {"language_name": "language_name"})
+    films = lookup(films, wh.film_primary_category(), "film_id", "film_id", {"category_id": "category_id"})
+    films = lookup(films, wh.silver("stg_category"), "category_id", "category_id", {"category_name": "category_name"})
+    labelled = lookup(paid, stores, "store_id", "store_id", {"country": "store_country"})
+    labelled = lookup(labelled, films, "film_id", "film_id", {c: c for c in ("category_name", "language_name")})
+    by_customer = labelled.groupBy(*CUBE_LABELS, "customer_id").agg(F.sum("n").alias("n"), F.sum("usd").alias("usd"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_LABELS])
+    return (by_customer.cube(*CUBE_LABELS)
+            .agg(level.alias("level"), F.sum("n").alias("payment_count"), F.count_distinct("customer_id").alias("customers"),
+                 F.coalesce(F.sum("usd"), F.lit(0)).cast(MONEY).alias("revenue_usd"))
+            .select("level", *CUBE_LABELS, "payment_count", "customers", "revenue_usd"))
+
+
+def customer_retention_cohorts(wh: Warehouse) -> DataFrame:
+    """Of the customers who first rented in a month, how many rent again in each later month."""
+    months = (wh.silver("stg_rental").where("customer_id is not null and rental_date is not null")
+              .select("customer_id", month_start("rental_date").alias("month")).distinct())
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    active = (months.withColumn("cohort_month", cohort)
+              .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def revenue_by_home_store_then_and_now(wh: Warehouse) -> DataFrame:
+    """Monthly revenue by customers' home store when they paid, and restated to their present one.
+
+    Each payment meets its customer's version once; both stores travel with it
+    until payments are added up by both, and only those sums are counted twice.
+    """
+    present = F.last("store_id").over(Window.partitionBy("customer_id").orderBy("effective_start_date")
+                                      .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    versions = effective_intervals(wh.customer_history(), ["customer_id"]).withColumn("_present", present)
+    paid = point_in_time_join(wh.silver("stg_payment").where(F.col("payment_date").isNotNull()), versions, "customer_id",
+                              "customer_id", "payment_date", {"store_id": "_then", "_present": "_now"})
+    sums = (paid.groupBy(month_start("payment_date").alias("month"), "_then", "_now")
+            .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("usd")))
+    way = F.explode(F.array(F.struct(F.col("_then").alias("home_store_id"), F.lit(True).alias("then")),
+                            F.struct(F.col("_now").alias("home_store_id"), F.lit(False).alias("then"))))
+    ways = sums.select("month", "n", "usd", way.alias("way")).select("month", "n", "usd", "way.*")
+    return ways.groupBy("month", "home_store_id").agg(*[
+        F.sum(F.when(F.col("then") == then, F.col(value)).otherwise(0)).cast(kind).alias(f"{name}_{when}{unit}")
+        for when, then in (("then", True), ("now", False))
+        for value, name, unit, kind in (("n", "payments", "", "bigint"), ("usd", "revenue", "_usd", MONEY))])

@@ -68,6 +68,19 @@ class Warehouse:
         other._memo = {k: v for k, v in self._memo.items() if k.startswith("stg_") or k.endswith(("_history", "_versions"))}
         return other
 
+    def with_silver(self, **models: DataFrame) -> "Warehouse":
+        """The same warehouse with some silver models given, such as the rows that one batch needs.
+
+        Versions and rate periods are built here, if they are not yet, and shared.
+        """
+        for entity in ("customer", "staff"):
+            self.versions(entity)
+        other = self.with_as_of(self.as_of)
+        if "stg_exchange_rate" not in models:
+            other._memo["fact_currency_rate"] = self.fact_currency_rate()
+        other._memo.update(models)
+        return other
+
     # ---- silver ---------------------------------------------------------------
 
     def bronze_table(self, table: str) -> DataFrame:

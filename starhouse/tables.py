@@ -10,7 +10,7 @@ Layout under a table's path::
 
     versions/00000007.json         schema, folders in force and notes of version 7
     data/run=<id>/[<column>=<value>/]   rows of one write, by partition
-    keys/run=<id>/                 key and partition of the same rows
+    keys/run=<id>/                 keys and partition of the same rows
     changes/run=<id>/              rows of one merge, with the partition each key was in before
 
 A merge replaces whole partitions, so a version takes every partition from one
@@ -38,13 +38,15 @@ class StoredTable:
     """A table at ``path``, optionally partitioned by one column of dates or whole numbers.
 
     ``cluster_by`` sorts rows inside partitions, so that file statistics can skip
-    row groups.  ``keys`` name a row; they are needed for merges and must not repeat.
+    row groups.  ``keys`` name a row; merges need them and leave each key once.
+    ``lookups`` are further columns by which :meth:`rows_of` finds rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None,
-                 cluster_by: Sequence[str] = (), keys: Sequence[str] = ()):
+                 cluster_by: Sequence[str] = (), keys: Sequence[str] = (), lookups: Sequence[str] = ()):
         self.spark, self.path = spark, path.rstrip("/")
-        self.partition_by, self.cluster_by, self.keys = partition_by, list(cluster_by), list(keys)
+        self.partition_by, self.cluster_by = partition_by, list(cluster_by)
+        self.keys, self.lookups = list(keys), list(lookups)
 
     # ---- reading ---------------------------------------------------------------
 
@@ -94,11 +96,23 @@ class StoredTable:
             v: run for run, parts in self.version(number)["runs"].items() for v in parts["kept"]}
         return sorted(v for v in now.keys() | then.keys() if now.get(v) != then.get(v))
 
-    def newest_partition(self) -> str | None:
-        """The greatest partition value but NULL, read off the version without touching data."""
+    def rows_of(self, ids: DataFrame) -> DataFrame:
+        """All rows with one of the ``ids``, whose columns are keys or lookups.
+
+        The index tells which partitions hold them, and only those are read.
+        """
         version = self.version()
-        return max((v for parts in (version or {"runs": {}})["runs"].values() for v in parts["kept"] if v != NO_VALUE),
-                   default=None)
+        held = self._key_index(version).join(ids, ids.columns, "left_semi").select("old_partition").distinct()
+        rows = self._rows(version, [r[0] for r in held.collect()])
+        return rows.join(ids, ids.columns, "left_semi").select(rows.columns)
+
+    def partitions(self) -> list[str]:
+        """Partition values in force as text, read off the version without touching data."""
+        return sorted(v for parts in (self.version() or {"runs": {}})["runs"].values() for v in parts["kept"])
+
+    def newest_partition(self) -> str | None:
+        """The greatest partition value but NULL."""
+        return max((v for v in self.partitions() if v != NO_VALUE), default=None)
 
     # ---- writing ---------------------------------------------------------------
 
@@ -127,7 +141,7 @@ class StoredTable:
         if version is None:
             changes = batch.withColumns({"was_held": F.lit(False), "old_partition": F.lit(None).cast("string")})
         else:
-            held = self._key_index(version).withColumn("was_held", F.lit(True))
+            held = self._key_index(version).select(*self.keys, "old_partition", F.lit(True).alias("was_held"))
             changes = batch.join(held, self.keys, "left").withColumn("was_held", F.coalesce("was_held", F.lit(False)))
         changes.write.parquet(f"{self.path}/changes/run={run}")
         changes = self.spark.read.schema(changes.schema).parquet(f"{self.path}/changes/run={run}")
@@ -161,21 +175,21 @@ class StoredTable:
         if self.keys:
             with _few_listing_tasks(self.spark):
                 written = self.spark.read.schema(rows.schema).parquet(path)
-            (written.select(*self.keys, self.partition_by).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+            (written.select(*self.keys, *self.lookups, self.partition_by).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
              .write.parquet(f"{self.path}/keys/run={run}"))
         return run
 
     def _key_index(self, version: dict) -> DataFrame:
-        """The keys in force, each with its partition as text: far fewer bytes and files than the table itself."""
+        """Keys and lookups in force with their partition as text: far fewer bytes and files than the table itself."""
         schema = StructType.fromJson(version["schema"])
-        schema = StructType([schema[name] for name in [*self.keys, self.partition_by]])
+        schema = StructType([schema[name] for name in [*self.keys, *self.lookups, self.partition_by]])
         paths = [f"{self.path}/keys/run={run}" for run in version["runs"]]
         if not paths:
             rows = self.spark.createDataFrame([], schema)
         else:
             rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/keys").parquet(*paths)
             rows = self._in_force(rows, {run: parts["stale"] for run, parts in version["runs"].items()})
-        return rows.select(*self.keys, self._partition().alias("old_partition"))
+        return rows.select(*self.keys, *self.lookups, self._partition().alias("old_partition"))
 
     def _commit(self, version: dict | None, run: str, schema: StructType, partitions: Iterable[str] | None,
                 notes: dict | None) -> None:

@@ -6,7 +6,7 @@ import decimal
 import duckdb
 
 LANDED = ["payment", "rental", "renter", "address", "city", "country", "staff", "film", "film_actor",
-          "film_category", "inventory", "exchange_rate"]
+          "film_category", "inventory", "exchange_rate", "actor", "category", "language", "store"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
