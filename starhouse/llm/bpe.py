@@ -33,9 +33,10 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BUCKETS = (3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64)
 NO_RANK = np.iinfo(np.int32).max
 # Texts are worked through in slices of about this many characters, and encoded
-# pieces and words are remembered up to a number of them; both bound a task's memory.
-SLICE_CHARACTERS = 1 << 21
-REMEMBERED = 500_000
+# words are remembered from slice to slice up to this many bytes; both bound a task's memory.
+SLICE_CHARACTERS = 1 << 20
+REMEMBERED_BYTES = 48 << 20
+WORD_BYTES = 256  # what Python needs for a remembered word and its ids, beside their own length
 
 _GAP = regex.compile(r"\s ")
 
@@ -83,13 +84,13 @@ class BytePairCoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._word_bytes = 0
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of each text."""
         for part in _slices(texts):
-            if len(self._pieces) + len(self._words) > REMEMBERED:
+            if self._word_bytes > REMEMBERED_BYTES:
                 self._forget()
             # A piece never runs on from another character into a space, so a text may be cut
             # before each space, unless white space comes before it.
@@ -97,7 +98,9 @@ class BytePairCoder:
             firsts = self._encode_chunks([own[0] for own in cut])
             words = self._words
             new = list(set(chain.from_iterable(own[1:] for own in cut)).difference(words))
-            words.update(zip(new, self._encode_chunks([f" {word}" for word in new])))
+            ids = self._encode_chunks([f" {word}" for word in new])
+            words.update(zip(new, ids))
+            self._word_bytes += sum(map(len, new)) + sum(map(len, ids)) + WORD_BYTES * len(new)
             for first, own in zip(firsts, cut):
                 yield first + b"".join(map(words.__getitem__, own[1:]))
 
@@ -110,9 +113,8 @@ class BytePairCoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         pieces = list(map(self._split.findall, chunks))
-        known = self._pieces
-        new = list(set(chain.from_iterable(pieces)).difference(known))
-        known.update(zip(new, self._encode_pieces([piece.encode() for piece in new])))
+        new = list(set(chain.from_iterable(pieces)))
+        known = dict(zip(new, self._encode_pieces([piece.encode() for piece in new])))
         return [b"".join(map(known.__getitem__, own)) for own in pieces]
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
@@ -221,6 +223,20 @@ def encode(spark: SparkSession, ranks: dict[bytes, int], text: Column) -> Column
     return packed(text)
 
 
+def round_trip(spark: SparkSession, ranks: dict[bytes, int], text: Column) -> Column:
+    """Struct of a text's packed token ``ids`` and of the bytes ``decoded`` from them, with one coder for both."""
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = BytePairCoder(shared.value)
+        for texts in batches:
+            ids = list(coder.encode([value or "" for value in texts]))
+            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(own) for own in ids]}, dtype=object)
+
+    return coded(text)
+
+
 def decode(spark: SparkSession, ranks: dict[bytes, int], ids: Column) -> Column:
     """The bytes that packed token ids stand for; empty for NULL."""
     shared = spark.sparkContext.broadcast(ranks)
@@ -242,7 +258,6 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of what they decode to."""
     ranks = read_ranks(vocabulary_path())
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    coded = docs.select("doc_id", encode(spark, ranks, F.col("text")).alias("ids"))
+    coded = docs.select("doc_id", round_trip(spark, ranks, F.col("text")).alias("_coded")).select("doc_id", "_coded.*")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decode(spark, ranks, F.col("ids")), 256).alias("decoded_sha256"))
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -255,3 +256,18 @@ def test_pipeline_keeps_the_first_row_of_each_group_of_copies(spark):
     assert kept == Counter([(1, ODD[0][1]), (2, "another text under the same id"), (3, None), (6, LONG), (7, ODD[8][1]),
                             (None, "a row without an id"), (8, "x"), (None, "copies that all lack an id"),
                             (8, "a second text under the id eight")])
+
+
+def test_token_table_equals_the_reference_tokenizer(spark, data_dir):
+    """Every document's ids and decoded bytes, by their digests."""
+    ranks = bpe.read_ranks(bpe.vocabulary_path())
+    reference = tiktoken.Encoding("reference", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    root = f"{data_dir}/sf0.001"
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    rows = bpe.document_tokens(spark, root).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = reference.encode_ordinary(texts[row["doc_id"]])
+        packed = np.array(ids, "<u4").tobytes()
+        assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (
+            len(ids), sha256(packed).hexdigest(), sha256(texts[row["doc_id"]].encode()).hexdigest())
