@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,15 +211,21 @@ def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
         yield part
 
 
+def _small(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """Texts in lists of bounded size, NULL as empty, so that no whole batch turns into Python objects."""
+    for texts in batches:
+        yield from _slices(text.as_py() or "" for text in texts)
+
+
 def encode(spark: SparkSession, ranks: dict[bytes, int], text: Column) -> Column:
     """Packed token ids of a text, without special tokens; empty for NULL and empty texts."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = BytePairCoder(shared.value)
-        for texts in batches:
-            yield pd.Series(list(coder.encode([value or "" for value in texts])), dtype=object)
+        for texts in _small(batches):
+            yield pa.array(coder.encode(texts), pa.binary())
 
     return packed(text)
 
@@ -227,12 +234,13 @@ def round_trip(spark: SparkSession, ranks: dict[bytes, int], text: Column) -> Co
     """Struct of a text's packed token ``ids`` and of the bytes ``decoded`` from them, with one coder for both."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("ids binary, decoded binary")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded binary")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = BytePairCoder(shared.value)
-        for texts in batches:
-            ids = list(coder.encode([value or "" for value in texts]))
-            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(own) for own in ids]}, dtype=object)
+        for texts in _small(batches):
+            ids = list(coder.encode(texts))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())],
+                                             ["ids", "decoded"])
 
     return coded(text)
 

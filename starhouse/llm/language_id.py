@@ -10,11 +10,11 @@ compressed by its own past and the dictionaries would stop mattering.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ LEVEL = 4
 # A margin narrower than this many bytes is no decision.
 MIN_MARGIN_BYTES = 1
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> bytes:
@@ -98,13 +98,13 @@ def identify(spark: SparkSession, dictionaries: dict[str, bytes], text: Column)
     """
     shared = spark.sparkContext.broadcast(dictionaries)
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = LanguageCoder(shared.value)
         for texts in batches:
             rows = []
             for value in texts:
-                data = letters(value or "")
+                data = letters(value.as_py() or "")
                 if not data or not shared.value:
                     rows.append((UNDETERMINED, 0.0, False))
                     continue
@@ -114,7 +114,9 @@ def identify(spark: SparkSession, dictionaries: dict[str, bytes], text: Column)
                 margin = np.partition(behind, 1)[1] if len(sizes) > 1 else MIN_MARGIN_BYTES
                 rows.append((coder.languages[best], 1.0 / float(np.exp2(-behind.astype(float)).sum()),
                              bool(margin >= MIN_MARGIN_BYTES)))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score", "accepted"])
+            languages, scores, accepted = zip(*rows) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(accepted, pa.bool_())], ["lang_pred", "score", "accepted"])
 
     return predict(text)
 

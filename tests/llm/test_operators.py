@@ -271,3 +271,9 @@ def test_token_table_equals_the_reference_tokenizer(spark, data_dir):
         packed = np.array(ids, "<u4").tobytes()
         assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (
             len(ids), sha256(packed).hexdigest(), sha256(texts[row["doc_id"]].encode()).hexdigest())
+
+
+def test_number_signs_are_no_letters(spark):
+    texts = spark.createDataFrame([("½ ② Ⅷ",), ("²",), ("12_3",), (None,)], "text string")
+    found = language_id.identify(spark, {"en": b"the river and the stone", "de": b"der Fluss und der Stein"}, F.col("text"))
+    assert [r[0]["lang_pred"] for r in texts.select(found).collect()] == ["und"] * 4
