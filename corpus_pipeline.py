@@ -18,8 +18,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, and label the rest that have no label."""
-    found = language_id.identify(spark, language_id.learn_dictionaries(docs), F.col("text"))
+    """Drop documents whose language cannot be told, and label the rest that have no label.
+
+    Without any label there is nothing to learn from, and every document stays.
+    """
+    dictionaries = language_id.learn_dictionaries(docs)
+    if not dictionaries:
+        return docs.select(*COLUMNS)
+    found = language_id.identify(spark, dictionaries, F.col("text"))
     return (docs.withColumn("_found", found).where("_found.accepted")
             .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*COLUMNS))
 
