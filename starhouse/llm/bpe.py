@@ -35,8 +35,8 @@ BUCKETS = (3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64)
 NO_RANK = np.iinfo(np.int32).max
 # Texts are worked through in slices of about this many characters, and encoded
 # words are remembered from slice to slice up to this many bytes; both bound a task's memory.
-SLICE_CHARACTERS = 1 << 20
-REMEMBERED_BYTES = 48 << 20
+SLICE_CHARACTERS = 1 << 18
+REMEMBERED_BYTES = 12 << 20
 WORD_BYTES = 256  # what Python needs for a remembered word and its ids, beside their own length
 
 _GAP = regex.compile(r"\s ")
