@@ -10,6 +10,7 @@ from starhouse.functions.values import convert_amount
 from starhouse.sources import landing
 from starhouse.sources.bronze import conform_to_schema
 
+
 def test_missing_columns_and_fractional_ids_are_refused(spark):
     schema = StructType.fromDDL("id long, name string, at date")
     with pytest.raises(ValueError, match="name, at"):
