@@ -225,14 +225,35 @@ def test_disguised_insults_are_read_and_scored(spark, odd, empty):
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     letters = toxicity.learn_letters(docs)
     terms = toxicity.learn_terms(docs, labels, letters)
-    tries = ["you bl0rgf4ce", "b l o r g f a c e", "blorgfaaaace!!", "a silver garden", "", None]
+    tries = ["you bl0rgf4ce", "b l o r g f a c e", "blorgfaaaace!!", "that is a b l o r g f a c e you see", "b  l  o  r  g  f  a  c  e",
+             "silver bloorgface", "blorgface$$$", "a silver garden", "a b c silver", "", None]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(tries)], "i int, text string")
     scores = [r[0] for r in frame.orderBy("i").select(toxicity.toxicity(spark, letters, terms, F.col("text"))).collect()]
-    assert min(scores[:3]) >= 0.7 and max(scores[3:]) < 0.7
+    assert min(scores[:7]) >= 0.7 and max(scores[7:]) < 0.7
     assert toxicity.learn_terms(empty, labels.limit(0), letters) == {"": 0.0}
+    assert list(toxicity.learn_terms(docs, labels.where("toxic = 0"), letters)) == [""]
     assert odd.select(toxicity.toxicity(spark, letters, terms, F.col("text")).alias("s")).where("s >= 0.7").count() == 0
 
 
+@pytest.mark.parametrize("lang", ["en", "de", "fr", "es"])
+def test_most_held_out_toxic_documents_are_caught_in_each_language(held_out_toxicity, lang):
+    caught = [row["predicted"] for row in held_out_toxicity if row["toxic"] == 1 and row["lang"] == lang]
+    assert sum(caught) >= 0.8 * len(caught)
+
+
+def test_clean_held_out_documents_are_left_alone(held_out_toxicity):
+    flagged = [row["predicted"] for row in held_out_toxicity if row["toxic"] == 0]
+    assert sum(flagged) <= 0.01 * len(flagged)
+
+
+@pytest.fixture(scope="module")
+def held_out_toxicity(spark, data_dir):
+    found = toxicity.document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "toxic")
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "lang")
+    return found.join(labels, "doc_id").join(docs, "doc_id").collect()
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     import corpus_pipeline
 
