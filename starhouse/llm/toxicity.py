@@ -39,7 +39,8 @@ SAMPLE_ROWS = 10_000
 PREFIXES = (4, 5, 6)
 LONG_WORD = 8
 MIN_GAIN = 6.0
-MIN_PRECISION = 0.75
+# Least log odds of words and of beginnings.  In many rows even words that say next to nothing depart from chance.
+MIN_WORD_ODDS, MIN_BEGINNING_ODDS = 2.0, 3.0
 SPECIFIC = 0.9
 # Terms of one text mostly come together, so one alone says less than its log odds.
 CAUTION = 2.0
@@ -185,15 +186,15 @@ def learn_terms(docs: DataFrame, labels: DataFrame, letters: np.ndarray, sample_
     bad, held = F.col("toxic"), F.col("documents")
     # How much likelier the labels are if the term has a share of its own: the log of the likelihood ratio.
     gain = bad * F.log(bad / held / toxic) + F.when(held > bad, (held - bad) * F.log((1 - bad / held) / (1 - toxic))).otherwise(0)
-    least = F.when(F.col("term").endswith("*"), MIN_PRECISION).otherwise(toxic)
+    odds = F.log((bad + toxic) / (held - bad + 1 - toxic) * (1 - toxic) / toxic)
+    least = F.when(F.col("term").endswith("*"), MIN_BEGINNING_ODDS).otherwise(MIN_WORD_ODDS)
     counted = (terms.distinct().groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents"))
-               .where((bad > least * held) & (gain >= MIN_GAIN)).collect())
-    counts = {row["term"]: (row["toxic"], row["documents"]) for row in counted}
+               .where((bad > 0) & (gain >= MIN_GAIN)).select("term", "toxic", odds.alias("odds")).where(F.col("odds") >= least).collect())
+    counts = {row["term"]: (row["toxic"], row["odds"]) for row in counted}
     # A beginning that one longer term explains says less than that term: leave "path" to "pathetic".
     vague = {f"{term[:n]}*" for term, (found, _) in counts.items() for n in PREFIXES if n < len(term.rstrip("*"))
              and found >= SPECIFIC * counts.get(f"{term[:n]}*", (math.inf, 0))[0]}
-    return rest | {term: math.log((found + toxic) / (held - found + 1 - toxic) * (1 - toxic) / toxic)
-                   for term, (found, held) in counts.items() if term not in vague}
+    return rest | {term: odds for term, (_, odds) in counts.items() if term not in vague}
 
 
 class _Evidence(dict):
