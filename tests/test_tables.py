@@ -1,6 +1,7 @@
 """Stored tables: versions, merges, stopped writes."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,10 @@ def test_unpartitioned_tables(spark, scratch):
     table.replace(frame(spark, [(1, "a", None)]))
     table.replace(table.read().withColumn("v", F.lit("b")))
     assert content(table) == [(1, "b", "None")]
+
+
+def test_a_day_takes_one_file_and_no_checksum_file(spark, table, scratch):
+    table.put(frame(spark, [(1, "a", "2024-01-01"), (2, "a", "2024-01-02")]))
+    files = [path.name for path in Path(scratch).glob("table/data/run=*/day=*/*")] + [
+        path.name for path in Path(scratch).glob("table/data/run=*/day=*/.*")]
+    assert len(files) == 2 and all(name.endswith(".parquet") for name in files)
