@@ -105,3 +105,11 @@ def test_a_day_takes_one_file_and_no_checksum_file(spark, table, scratch):
     files = [path.name for path in Path(scratch).glob("table/data/run=*/day=*/*")] + [
         path.name for path in Path(scratch).glob("table/data/run=*/day=*/.*")]
     assert len(files) == 2 and all(name.endswith(".parquet") for name in files)
+
+
+def test_columns_added_after_dealing_are_stored(spark, table):
+    rows = table.deal(frame(spark, [(1, "a", "2024-01-02"), (2, "a", "2024-01-01")]).drop("v"))
+    table.put(rows.select("id", F.concat(F.lit("key "), "id").alias("v"), "day"), dealt=True)
+    assert content(table) == [(1, "key 1", "2024-01-02"), (2, "key 2", "2024-01-01")]
+    table.merge(frame(spark, [(2, "b", "2024-01-02")]))
+    assert content(table) == [(1, "key 1", "2024-01-02"), (2, "b", "2024-01-02")]
