@@ -1,12 +1,29 @@
 """Reports over many payments: right results without holding or multiplying them."""
 
-from starhouse.plans.reports import cube_levels
+import datetime
+from types import SimpleNamespace
+
+from starhouse.plans.reports import conflicting_payment_repeats, cube_levels
+from starhouse.sources.bronze import BRONZE_DDL
 
 
 def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_differing_repeats_are_compared_whole(spark):
+    day, later = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 1, 2)
+    rows = [(1, 5, 1, 9, 2.0, day), (1, 5, 1, 9, 2.0, day),                                # an exact repeat
+            (2, 5, 1, None, 2.0, day), (2, 5, None, 1, 2.0, day), (2, 5, 1, 9, 2.0, None),  # two share the greatest date
+            (3, 5, 1, 9, 2.0, day), (3, 5, 1, 9, 2.0, later), (4, 5, 1, 9, 2.0, day),
+            (5, 5, 1, 9, 2.0, None), (5, 6, 1, 9, 2.0, None), (None, 5, 1, 9, 2.0, day), (None, 6, 1, 9, 2.0, day)]
+    payments = spark.createDataFrame(rows, BRONZE_DDL["payment"])
+    found = conflicting_payment_repeats(SimpleNamespace(bronze=SimpleNamespace(table=lambda name: payments)))
+    assert "Window" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [
+        (2, 3, 1, day, True), (3, 2, 2, later, False), (5, 2, 0, None, False)]
+
+
 def test_cube_counts_a_customer_once_for_each_combination(spark):
     rows = [(2024, "A", "x", "en", 1, 2, 5.0), (2024, "B", "x", "en", 1, 1, 1.0), (2024, "A", None, "en", None, 1, None)]
     sums = spark.createDataFrame(rows, "year long, store_country string, category_name string, language_name string, "
