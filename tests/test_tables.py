@@ -113,3 +113,18 @@ def test_columns_added_after_dealing_are_stored(spark, table):
     assert content(table) == [(1, "key 1", "2024-01-02"), (2, "key 2", "2024-01-01")]
     table.merge(frame(spark, [(2, "b", "2024-01-02")]))
     assert content(table) == [(1, "key 1", "2024-01-02"), (2, "b", "2024-01-02")]
+
+
+def test_merge_adds_following_columns_after_rows_are_dealt(spark, table):
+    """Hashed keys must not be in the rows that a merge sends around, and rows that stay keep theirs."""
+    def complete(rows):
+        return rows.select("id", F.sha2("v", 256).alias("hashed"), "v", "day")
+
+    changes = table.merge(frame(spark, [(1, "a", "2024-01-01"), (2, "a", "2024-01-01")]), complete=complete)
+    assert "hashed" not in changes.columns
+    table.merge(frame(spark, [(1, "b", "2024-01-02")]), complete=complete)
+    rows = table.read().withColumn("right", F.col("hashed") == F.sha2("v", 256)).orderBy("id").collect()
+    assert [(r["id"], r["v"], str(r["day"]), r["right"]) for r in rows] == [
+        (1, "b", "2024-01-02", True), (2, "a", "2024-01-01", True)]
+    with pytest.raises(ValueError):
+        table.merge(frame(spark, []), order_by=["v"], complete=complete)
