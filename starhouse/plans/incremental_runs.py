@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.incremental import high_water_mark
 from starhouse.operators.temporal import date_spine
-from starhouse.plans.pipeline import fact_table
+from starhouse.plans.pipeline import fact_table, merge_fact
 from starhouse.plans.warehouse import Warehouse
 
 
@@ -21,14 +21,14 @@ def run_window(spark: SparkSession, wh: Warehouse, name: str, path: str, start:
     running it again.
     """
     table = fact_table(spark, name, path)
-    table.merge(getattr(wh, name)(window=(start, end)))
+    merge_fact(wh, name, table, window=(start, end))
     return table.read()
 
 
 def run_from_high_water(spark: SparkSession, wh: Warehouse, name: str, path: str) -> DataFrame:
     """Build the batch from the target's latest date (redoing that day) and merge it."""
     table = fact_table(spark, name, path)
-    table.merge(getattr(wh, name)(mark=high_water_mark(table)))
+    merge_fact(wh, name, table, mark=high_water_mark(table))
     return table.read()
 
 
