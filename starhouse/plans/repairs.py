@@ -45,17 +45,18 @@ def differing_days(table: StoredTable, expected: DataFrame) -> list[str]:
     return sorted(r["day"] for r in both.where(~F.col("held").eqNullSafe(F.col("wanted"))).select("day").collect())
 
 
-def _reconcile(table: StoredTable, build: Callable[[list[str] | None], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _reconcile(table: StoredTable, rows: DataFrame, complete: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Rewrite the days that differ; returns the stored and the expected rows of those days.
 
-    ``build`` gives the expected rows of some days, or of all.
+    ``rows`` are all expected ones.  They are built once; ``complete`` adds the columns that
+    follow from others whenever they are read, so those are neither kept twice nor sent around.
     """
-    days = differing_days(table, build(None))
-    before = table.read(days)
-    expected = stored(build(days).select(before.columns), "expected")
+    rows = stored(rows, "expected")
+    days = differing_days(table, complete(rows))
+    before, rows = table.read(days), rows.where(_day(table.partition_by).isin(days))
     if days:
-        table.replace(expected, days)
-    return before, expected  # the earlier version stays readable
+        table.put(complete(table.deal(rows)).select(before.columns), days, dealt=True)
+    return before, complete(rows).select(before.columns)  # the earlier version stays readable
 
 
 def repair_payment_fact(wh: Warehouse, table: StoredTable) -> DataFrame:
@@ -65,11 +66,7 @@ def repair_payment_fact(wh: Warehouse, table: StoredTable) -> DataFrame:
     those stored on a day they are not dated on, or more than once, and
     ``changed_rows`` those with other values.  Days that agree are neither reported nor rewritten.
     """
-    def build(days: list[str] | None) -> DataFrame:
-        payments = wh.silver("stg_payment")
-        return wh.fact_payment(payments=payments if days is None else payments.where(_day("payment_date").isin(days)))
-
-    before, expected = _reconcile(table, build)
+    before, expected = _reconcile(table, wh.fact_payment_rows(), wh.complete_fact_payment)
     digest, key = row_digest(expected.columns), ["day", "payment_id"]
     held = (before.select(F.col("payment_date").alias("day"), "payment_id", digest.alias("digest"))
             .groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.collect_set("digest").alias("digests")))
@@ -88,12 +85,7 @@ def refresh_rental_fact(wh: Warehouse, table: StoredTable) -> DataFrame:
 
     Returns a row for each rental ``added``, ``removed`` or ``changed``, with its dates and payments before and after.
     """
-    def build(days: list[str] | None) -> DataFrame:
-        rentals = wh.silver("stg_rental")
-        return (wh if days is None else wh.with_silver(
-            stg_rental=rentals.where(_day("rental_date").isin(days)), stg_payment=wh.silver("stg_payment"))).fact_rental()
-
-    before, expected = _reconcile(table, build)
+    before, expected = _reconcile(table, wh.fact_rental_rows(), wh.complete_fact_rental)
     shown = ["rental_date", "return_date", "total_paid_usd"]
 
     def side(rows: DataFrame, name: str) -> DataFrame:
