@@ -22,6 +22,19 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+def check_unique_text(df: DataFrame, col: str) -> DataFrame:
+    """As :func:`check_unique`, for long texts in a stored table that hardly ever repeat.
+
+    Equal texts have equal hashes, so where no hash repeats no text does, and only
+    eight bytes a row cross the network.  Else the texts themselves are counted.
+    This looks at the table at once, not when the result is read.
+    """
+    hashed = df.where(F.col(col).isNotNull()).select(F.xxhash64(col).alias("hash"))
+    if check_unique(hashed, "hash").isEmpty():
+        return check_unique(df.limit(0), col)
+    return check_unique(df, col)
+
+
 def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Tuples held by more than one row; NULLs group together."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starhouse.functions.keys import key_text
 from starhouse.operators.quality import (
     FILM_RATINGS, check_accepted_values, check_between, check_freshness, check_grain, check_no_overlap,
-    check_one_current, check_rate_coverage, check_relationship, check_unique, check_unique_combination, count_rows,
-    row_check_counts,
+    check_one_current, check_rate_coverage, check_relationship, check_unique, check_unique_combination,
+    check_unique_text, count_rows, row_check_counts,
 )
 from starhouse.plans.silver import LANDED_MODELS, SILVER_SPECS
 from starhouse.session import stored
@@ -44,6 +44,9 @@ GOLD_RELATIONSHIPS = [
     ("fact_payment", "payment_date_id", "dim_date", "date_id"),
 ]
 
+# Gold models with a row for each transaction.
+FACTS = ("fact_rental", "fact_payment")
+
 # Surrogate keys of gold models, each checked for NULLs and repeats.
 GOLD_SURROGATE_KEYS = {
     "dim_date": "date_id", "dim_currency": "currency_sk", "dim_customer": "customer_sk",
@@ -250,8 +253,8 @@ def quality_report(models: Mapping[str, DataFrame], bronze_rental: DataFrame,
     for model, key in GOLD_SURROGATE_KEYS.items():
         if model != "fact_payment":
             parts.append(row_check_counts(models[model].select(key), model, {f"not_null:{key}": F.col(key).isNull()}))
-        dup = models[model].where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-        parts.append(count_rows(dup, model, f"unique:{key}"))
+        parts.append(count_rows(check_unique_text(models[model], key) if model in FACTS else check_unique(models[model], key),
+                                model, f"unique:{key}"))
     for child, col, parent, pk in GOLD_RELATIONSHIPS:
         v = check_relationship(models[child].select(col), col, models[parent], pk)
         parts.append(count_rows(v, child, f"relationships:{col}"))

@@ -6,6 +6,7 @@ The broken rows are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.operators.quality import check_unique_text
 from starhouse.plans import checks, jobs
 
 
@@ -50,3 +51,10 @@ def test_relationships_name_values_without_parent(models):
 def test_facts_need_no_geography(models, fact):
     plan = models[fact]._jdf.queryExecution().executedPlan().toString()
     assert not any(f"{table}.parquet" in plan for table in ("address", "city", "country", "renter"))
+
+
+def test_unique_texts_are_told_by_their_hashes(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,), (None,)], "key string")
+    assert check_unique_text(rows, "key").count() == 0
+    twice = check_unique_text(rows.union(rows), "key")
+    assert sorted(map(tuple, twice.collect())) == [("a", 2), ("b", 2)]
