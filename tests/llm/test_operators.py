@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -167,6 +168,20 @@ def test_repeated_passages_match_brute_force(spark, odd, empty):
     assert len(whole) == len(ODD) and all(r["n_removed"] == 0 for r in whole if r["doc_id"] in (None, 1, 3, 6))
 
 
+def test_only_text_that_documents_share_travels(spark):
+    rng = random.Random(9)
+    alone = ["".join(rng.choices("abcdefgh", k=4000)) + chr(ord("A") + i) for i in range(20)]
+    common = "".join(rng.choices("abcdefgh", k=200))
+    texts = pd.DataFrame({"doc_id": range(20), "text": [(text + common).encode() for text in alone], "bucket": range(20)})
+    marks = pd.concat([substring_dedup._announce(texts[i:i + 1], 50, 3) for i in range(20)])
+    met = pd.concat([substring_dedup._met(own) for _, own in marks.groupby("counter")])
+    sent = pd.concat([substring_dedup._send(texts[i:i + 1], met[met["bucket"] == i], 50, 3, 1) for i in range(20)])
+    assert len(sent) == 20 and all(len(substring_dedup._unpack(packed)[-1]) < 1500 for packed in sent["packed"])
+    docs = spark.createDataFrame([(i, text + common) for i, text in enumerate(alone)], "doc_id long, text string")
+    rows = substring_dedup.remove_repeats(docs, shard_bytes=10_000, bucket_bytes=10_000).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in rows} == {i: text + common * (i == 0) for i, text in enumerate(alone)}
+
+
 def test_blind_trie_gives_equal_strings_one_class():
     strings = [bytes(_random.choices(b"ab", k=12)) for _ in range(500)]
     trie = substring_dedup.BlindTrie()
