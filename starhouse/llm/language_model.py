@@ -42,6 +42,8 @@ SUFFIX = 3
 SHARD_BYTES = 1 << 25
 _TRAINING = 1 << 62
 SLICE_BYTES = 1 << 22
+READ_BYTES = 1 << 19  # of texts that a task scores at a time; each byte takes some 60 bytes of memory meanwhile
+PACKED_ROWS = 2500
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
@@ -68,12 +70,12 @@ def _sequences(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[np.cumsum(keep[:-1]) > 0], lengths
 
 
-def _slices(coded: Iterator[bytes]) -> Iterator[list[bytes]]:
+def _slices[T: (str, bytes)](coded: Iterator[T], size: int = SLICE_BYTES) -> Iterator[list[T]]:
     part, total = [], 0
     for text in coded:
         part.append(text)
         total += len(text)
-        if total >= SLICE_BYTES:
+        if total >= size:
             yield part
             part, total = [], 0
     if part:
@@ -226,7 +228,7 @@ def _shard(sequence, shards: int):
 def _by_shard(shards: int):
     """Pack the sequences that rows ask for, those of each shard together."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
             asked = [np.frombuffer(own, np.int64) for own in batch.column(1).to_pylist()]
             rows = np.repeat(batch.column(0).to_numpy(), [len(own) for own in asked])
             codes = np.concatenate([*asked, np.zeros(0, dtype=np.int64)])
@@ -278,12 +280,17 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
         return pd.DataFrame({"sequence": codes, "cost": matcher(rows).costs(codes)})
 
     def price_rare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(zstandard.decompress(own), np.int64).reshape(2, -1) for own in asked["packed"]]
-        owners, codes = np.concatenate([*parts, np.zeros((2, 0), dtype=np.int64)], axis=1)
-        different, at = np.unique(codes, return_inverse=True)
-        owners, owner = np.unique(owners, return_inverse=True)
-        costs = matcher(rows).costs(different)[at] if len(codes) else np.zeros(0)
-        return pd.DataFrame({"_row": owners, "cost": np.bincount(owner, costs, len(owners))})
+        if not len(asked):
+            return pd.DataFrame({"_row": [], "cost": []})
+        # Every sequence asked for is among the shard's, so each is priced once, and the packs are read one by one.
+        different = rows["sequence"].to_numpy()[rows["n"].to_numpy() < size * least_share]
+        index, costs = HashIndex(different), matcher(rows).costs(different)
+        out = []
+        for packed in asked["packed"]:
+            owners, codes = np.frombuffer(zstandard.decompress(packed), np.int64).reshape(2, -1)
+            owners, owner = np.unique(owners, return_inverse=True)
+            out.append(pd.DataFrame({"_row": owners, "cost": np.bincount(owner, costs[index(codes)], len(owners))}))
+        return pd.concat(out)
 
     priced = sharded.groupBy("shard").applyInPandas(price_common, "sequence bigint, cost double").toArrow()
     shared = spark.sparkContext.broadcast((priced["sequence"].to_numpy(), priced["cost"].to_numpy(), common))
@@ -293,25 +300,21 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
         known_codes, costs, common = shared.value
         index, costs = HashIndex(known_codes), np.append(costs, 0.0)  # the last is for those not found
         logs = {word.encode(): float(np.log10(c + 1)) for word, c in common.items()}
-        for texts in batches:
+        for texts in (part for batch in batches for part in _slices((value or "" for value in batch), READ_BYTES)):
             rows, coded = [], []
             for value in texts:
-                own = split_words(value or "")
+                own = split_words(value)
                 coded.append(b" ".join(own))
                 own.append(END.encode())
                 found = [logs[word] for word in own if word in logs]
                 known = len(found) if 0.0 not in found else sum(x > 0 for x in found)
                 rows.append((len(own), known, sum(found), [word.decode() for word in own if word not in logs]))
-            scores, asked = [], []
-            for part in _slices(iter(coded)):
-                codes, lengths = _sequences(part, order)
-                at, starts = index(codes), np.cumsum(lengths) - lengths
-                scores += np.add.reduceat(costs[at], starts).tolist()
-                ends = np.cumsum(np.add.reduceat((at < 0).astype(np.int64), starts))
-                asked += [own.tobytes() for own in np.split(codes[at < 0], ends[:-1])]
+            codes, lengths = _sequences(coded, order)
+            at, starts = index(codes), np.cumsum(lengths) - lengths
+            ends = np.cumsum(np.add.reduceat((at < 0).astype(np.int64), starts))
             frame = pd.DataFrame(rows, columns=["n_tokens", "known", "logs", "rare"])
-            frame["score"], frame["asked"] = scores, asked
-            frame = frame[["n_tokens", "known", "logs", "score", "rare", "asked"]]
+            frame.insert(3, "score", np.add.reduceat(costs[at], starts))
+            frame["asked"] = [own.tobytes() for own in np.split(codes[at < 0], ends[:-1])]
             yield frame
 
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")

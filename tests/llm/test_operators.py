@@ -218,6 +218,21 @@ def test_rare_sequences_count_like_common_ones(spark, odd, monkeypatch, least_sh
     assert sorted(row["score"] for row in rows) == pytest.approx(sorted(expected))
 
 
+def test_large_documents_are_scored_some_at_a_time(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [(i, " ".join(rng.choices(["river", "stone", "lamp", "É"], k=2000))) for i in range(40)]
+    docs = spark.createDataFrame(texts + [(40, None), (41, "")], "doc_id long, text string").coalesce(1)
+    expected = {row["doc_id"]: row for row in language_model.score(docs, F.lit(True)).collect()}
+    monkeypatch.setattr(language_model, "READ_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "PACKED_ROWS", 3)
+    for least_share in (1.0, 2.0 ** -20):
+        rows = language_model.score(docs, F.lit(True), least_share=least_share).collect()
+        assert len(rows) == 42
+        for row in rows:
+            assert row["n_tokens"] == expected[row["doc_id"]]["n_tokens"]
+            assert math.isclose(row["score"], expected[row["doc_id"]]["score"], rel_tol=1e-9)
+
+
 def test_language_by_dictionary(spark, odd, empty):
     assert language_id.learn_dictionaries(empty) == {}
     vocabulary = {"aa": ["lorka", "minto", "sabbe", "turil"], "bb": ["xeqqu", "zyvva", "wokky", "juxxo"]}
