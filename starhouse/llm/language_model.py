@@ -43,7 +43,7 @@ SHARD_BYTES = 1 << 25
 _TRAINING = 1 << 62
 SLICE_BYTES = 1 << 22
 READ_BYTES = 1 << 19  # of texts that a task scores at a time; each byte takes some 60 bytes of memory meanwhile
-PACKED_ROWS = 2500
+PACKED_ROWS = 1 << 12
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
@@ -226,23 +226,44 @@ def _shard(sequence, shards: int):
 
 
 def _by_shard(shards: int):
-    """Pack the sequences that rows ask for, those of each shard together."""
+    """Pack the sequences that rows ask for, those of each shard together.
+
+    A block of rows asks each shard for some ``PACKED_ROWS`` sequences, so packs grow in number with the
+    texts only, however many shards there are.
+    """
+    def packs(rows: list[int], asked: list[np.ndarray]) -> pa.RecordBatch:
+        owners, codes = np.repeat(rows, [len(own) for own in asked]), np.concatenate(asked)
+        shard = _shard(codes, shards)
+        order = np.argsort(shard, kind="stable")
+        owners, codes, shard = owners[order], codes[order], shard[order]
+        edges = np.r_[np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)].tolist()
+        packed = [zstandard.compress(np.r_[owners[a:b], codes[a:b]].tobytes(), 1) for a, b in zip(edges, edges[1:])]
+        return pa.RecordBatch.from_arrays([pa.array([rows[0]] * len(packed), pa.int64()), pa.array(shard[edges[:-1]], pa.int64()),
+                                           pa.array(packed, pa.binary())], names=["block", "shard", "packed"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
-            asked = [np.frombuffer(own, np.int64) for own in batch.column(1).to_pylist()]
-            rows = np.repeat(batch.column(0).to_numpy(), [len(own) for own in asked])
-            codes = np.concatenate([*asked, np.zeros(0, dtype=np.int64)])
-            shard = _shard(codes, shards)
-            order = np.argsort(shard, kind="stable")
-            rows, codes, shard = rows[order], codes[order], shard[order]
-            edges = np.r_[np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)].tolist()
-            packed = [zstandard.compress(np.r_[rows[a:b], codes[a:b]].tobytes(), 1) for a, b in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]], pa.int64()), pa.array(packed, pa.binary())],
-                                             names=["shard", "packed"])
+        rows, asked, total = [], [], 0
+        for row, own in (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns))):
+            if own:
+                rows.append(row)
+                asked.append(np.frombuffer(own, np.int64))
+                total += len(asked[-1])
+            if total >= PACKED_ROWS * shards:
+                yield packs(rows, asked)
+                rows, asked, total = [], [], 0
+        if rows:
+            yield packs(rows, asked)
 
     return pack
 
 
+def _add_up(packs: pd.DataFrame) -> pd.DataFrame:
+    """What each row of a block costs in all shards."""
+    owners, costs = np.concatenate([np.frombuffer(own, np.int64).reshape(2, -1) for own in packs["packed"]], axis=1)
+    owners, owner = np.unique(owners, return_inverse=True)
+    return pd.DataFrame({"_row": owners, "_cost": np.bincount(owner, costs.view(float), len(owners))})
+
+
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
     """``word``, its count in all texts (``n``) and in training texts (``c``); ends count as words."""
     every = docs.select(training.cast("long").alias("t"), F.explode(
@@ -281,7 +302,7 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
 
     def price_rare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(asked):
-            return pd.DataFrame({"_row": [], "cost": []})
+            return pd.DataFrame({"block": [], "packed": []})
         # Every sequence asked for is among the shard's, so each is priced once, and the packs are read one by one.
         different = rows["sequence"].to_numpy()[rows["n"].to_numpy() < size * least_share]
         index, costs = HashIndex(different), matcher(rows).costs(different)
@@ -289,8 +310,8 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
         for packed in asked["packed"]:
             owners, codes = np.frombuffer(zstandard.decompress(packed), np.int64).reshape(2, -1)
             owners, owner = np.unique(owners, return_inverse=True)
-            out.append(pd.DataFrame({"_row": owners, "cost": np.bincount(owner, costs[index(codes)], len(owners))}))
-        return pd.concat(out)
+            out.append(np.r_[owners, np.bincount(owner, costs[index(codes)], len(owners)).view(np.int64)].tobytes())
+        return pd.DataFrame({"block": asked["block"], "packed": out})
 
     priced = sharded.groupBy("shard").applyInPandas(price_common, "sequence bigint, cost double").toArrow()
     shared = spark.sparkContext.broadcast((priced["sequence"].to_numpy(), priced["cost"].to_numpy(), common))
@@ -323,9 +344,9 @@ def score(docs: DataFrame, training: Column, order: int = ORDER, least_share: fl
     rare = (read_once.select("_row", F.explode("_read.rare").alias("word")).join(counts.select("word", "c"), "word")
             .groupBy("_row").agg(F.sum(F.log10(F.col("c") + 1)).alias("_logs"),
                                  F.sum((F.col("c") > 0).cast("long")).alias("_known")))
-    asked = read_once.select("_row", "_read.asked").mapInArrow(_by_shard(shards), "shard bigint, packed binary")
-    costs = (sharded.groupBy("shard").cogroup(asked.groupBy("shard")).applyInPandas(price_rare, "_row bigint, cost double")
-             .groupBy("_row").agg(F.sum("cost").alias("_cost")))
+    asked = read_once.select("_row", "_read.asked").mapInArrow(_by_shard(shards), "block bigint, shard bigint, packed binary")
+    costs = (sharded.groupBy("shard").cogroup(asked.groupBy("shard")).applyInPandas(price_rare, "block bigint, packed binary")
+             .groupBy("block").applyInPandas(_add_up, "_row bigint, _cost double"))
     n = F.col("_read.n_tokens")
     # Ones are added for all different words and for one unknown.
     base = F.col("_read.logs") + F.coalesce("_logs", F.lit(0.0)) - n * F.log10(F.lit(float(tokens + different + 1)))

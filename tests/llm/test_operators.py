@@ -8,8 +8,10 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 
 from starhouse.llm import (bpe, embedding_links, language_id, language_model, merkle, mixing, secret_scan, simhash,
@@ -233,6 +235,19 @@ def test_large_documents_are_scored_some_at_a_time(spark, monkeypatch):
             assert math.isclose(row["score"], expected[row["doc_id"]]["score"], rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("shards", [1, 5, 50])
+def test_packs_for_shards_grow_with_the_texts_only(monkeypatch, shards):
+    monkeypatch.setattr(language_model, "PACKED_ROWS", 100)
+    asked = np.random.default_rng(5).integers(0, 1 << 48, (2000, 10))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([own.tobytes() for own in asked])], names=["_row", "asked"])
+    packs = pa.Table.from_batches(language_model._by_shard(shards)([batch.slice(0, 700), batch.slice(700)]))
+    assert packs.num_rows <= asked.size / 100 + shards
+    held = [np.frombuffer(zstandard.decompress(own), np.int64).reshape(2, -1) for own in packs["packed"].to_pylist()]
+    assert all((language_model._shard(codes, shards) == shard).all() for shard, (_, codes) in zip(packs["shard"].to_pylist(), held))
+    rows, codes = np.concatenate(held, axis=1)
+    assert sorted(zip(rows, codes)) == sorted(zip(np.repeat(range(2000), 10), asked.ravel()))
+
+
 def test_language_by_dictionary(spark, odd, empty):
     assert language_id.learn_dictionaries(empty) == {}
     vocabulary = {"aa": ["lorka", "minto", "sabbe", "turil"], "bb": ["xeqqu", "zyvva", "wokky", "juxxo"]}
