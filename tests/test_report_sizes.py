@@ -4,6 +4,8 @@ import datetime
 from types import SimpleNamespace
 
 from starhouse.plans.reports import conflicting_payment_repeats, cube_levels
+from starhouse.plans.silver import silver_model
+from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.bronze import BRONZE_DDL
 
 
@@ -35,3 +37,17 @@ def test_cube_counts_a_customer_once_for_each_combination(spark):
     assert found["", None, None, None, None] == found["year", 2024, None, None, None] == (4, 1, 6.0)
     assert found["category_name", None, None, None, None] == (1, 0, 0.0)
     assert found["year,store_country", 2024, "A", None, None] == (3, 1, 5.0)
+
+
+def test_payments_find_their_copy_without_sorting_whole_rentals(spark):
+    early, late = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 1, 2)
+    rows = [dict(rental_id=r, inventory_id=i, customer_id=c, rental_date=early, return_date=back, staff_id=1, last_update=at)
+            for r, i, c, back, at in [(1, 7, 1, None, early), (1, 5, 9, late, late), (1, 6, 2, None, late),  # two are the latest
+                                      (2, None, 9, late, late), (2, 4, 1, None, late), (3, 8, 1, None, None), (None, 9, 1, None, late)]]
+    rentals = spark.createDataFrame(rows, BRONZE_DDL["rental"])
+    wh = Warehouse(spark, SimpleNamespace(has=lambda name: True, table=lambda name: rentals))
+    found = wh.silver_values("stg_rental", "rental_id", "inventory_id")
+    assert not any("Window" in step and "return_date" in step for step in plan(found).splitlines())
+    assert sorted(map(tuple, found.collect())) == [(1, 6), (2, 4), (3, 8)]
+    whole = silver_model("stg_rental", rentals).select("rental_id", "inventory_id")
+    assert sorted(map(tuple, whole.collect())) == [(1, 6), (2, 4), (3, 8)]
